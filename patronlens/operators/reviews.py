@@ -19,15 +19,19 @@ def review_flag(text, keyword: str = KEYWORD, stop_words: Iterable[str] | None =
     return positive_flag(text, keyword)
 
 
-def classify_reviews(raw: DataFrame, keyword: str = KEYWORD, stop_words: Iterable[str] | None = None) -> DataFrame:
+def classify_reviews(
+    raw: DataFrame, keyword: str = KEYWORD, stop_words: Iterable[str] | None = None, keep: Iterable[str] = ()
+) -> DataFrame:
     """Raw reviews to ``user_id, positive_review, review_id``, one row per input row.
 
     One projection, no shuffle: the flag is a single scan of the lower-cased text.
+    Columns named in ``keep`` are carried along after those three.
     """
     return raw.select(
         F.col("cid").alias("user_id"),
         review_flag(F.col("review_str"), keyword, stop_words).alias("positive_review"),
         F.col("id_review").alias("review_id"),
+        *keep,
     )
 
 
