@@ -45,8 +45,8 @@ def remove_stop_words(tokens: Column, stop_words: Iterable[str]) -> Column:
     words = normalize_stop_words(stop_words)
     if not words:
         return tokens
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, F.lower(t)))
+    # a long IN list becomes a hash-set lookup in the optimized plan
+    return F.filter(tokens, lambda t: ~F.lower(t).isin(*words))
 
 
 def contains_token(tokens: Column, word: str) -> Column:

@@ -68,6 +68,23 @@ def xpath_field(doc: Column, element: str, well_formed: Column) -> Column:
     return F.when(well_formed, F.xpath_string(doc, F.lit(LOG_PATH + element)))
 
 
+# U+0001 cannot occur in an XML 1.0 document, so it safely joins several field values.
+_JOIN = "\u0001"
+
+
+def xpath_fields(doc: Column, elements: list[str], well_formed: Column) -> list[Column]:
+    """String values of several ``/reviewlog/log/<element>`` paths from one XPath evaluation.
+
+    ``concat`` of the paths takes each path's first match, as ``xpath_string`` does, so
+    the document is parsed once per row instead of once per field.
+    """
+    if len(elements) == 1:
+        return [xpath_field(doc, elements[0], well_formed)]
+    expr = "concat(" + ", '\u0001', ".join(LOG_PATH + e for e in elements) + ")"
+    joined = F.split(F.xpath_string(doc, F.lit(expr)), _JOIN, -1)
+    return [F.when(well_formed, joined[i]) for i in range(len(elements))]
+
+
 def lenient_schema(fields: list[tuple[str, str]]) -> str:
     inner = ", ".join(f"`{element}` STRING" for _, element in fields)
     return f"`log` STRUCT<{inner}>, `{_CORRUPT}` STRING"

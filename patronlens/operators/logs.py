@@ -13,7 +13,7 @@ from patronlens.functions.xml import (
     is_well_formed,
     lenient_fields,
     well_formed_from,
-    xpath_field,
+    xpath_fields,
 )
 
 STAGED_LOG_COLUMNS = ["log_id", "log_date", "device", "location", "os", "ip_address", "phone_number"]
@@ -21,7 +21,8 @@ STAGED_LOG_COLUMNS = ["log_id", "log_date", "device", "location", "os", "ip_addr
 
 def _fields(doc, readable, browser: bool) -> list:
     fields = list(LOG_FIELDS) + ([BROWSER_FIELD] if browser else [])
-    return [xpath_field(doc, element, readable).alias(name) for name, element in fields]
+    values = xpath_fields(doc, [element for _, element in fields], readable)
+    return [v.alias(name) for v, (name, _) in zip(values, fields)]
 
 
 def flag_logs(raw: DataFrame) -> DataFrame:

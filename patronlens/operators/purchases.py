@@ -216,7 +216,8 @@ def top_products_by_revenue(typed: DataFrame, top: int = 10) -> DataFrame:
     top_rows = totals.withColumn("rank", rank).where(F.col("rank") <= top)
     counts = lines.where(F.col("description").isNotNull()).groupBy("stock_code", "description").count()
     usual = counts.groupBy("stock_code").agg(F.min(F.struct((-F.col("count")).alias("neg"), "description")).alias("d"))
-    out = top_rows.join(usual, "stock_code", "left")
+    usual = usual.withColumnRenamed("stock_code", "_code")
+    out = top_rows.join(usual, top_rows["stock_code"].eqNullSafe(usual["_code"]), "left")
     return out.select("month", F.col("rank").cast("int"), "stock_code", F.col("d.description").alias("description"), "revenue", "units")
 
 
@@ -246,8 +247,10 @@ def anonymous_purchase_share(typed: DataFrame) -> DataFrame:
 
 def stock_description_conflicts(raw: DataFrame) -> DataFrame:
     pairs = raw.where(F.col("description").isNotNull()).groupBy("stock_code", "description").agg(F.count(F.lit(1)).alias("lines"))
-    variants = pairs.groupBy("stock_code").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
-    return pairs.join(variants, "stock_code").select("stock_code", "description", "lines", "variants")
+    variants = pairs.groupBy(F.col("stock_code").alias("_code")).agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") >= 2)
+    # a missing product code is a group of its own, as in the aggregation
+    joined = pairs.join(variants, pairs["stock_code"].eqNullSafe(variants["_code"]))
+    return joined.select("stock_code", "description", "lines", "variants")
 
 
 def frequent_product_pairs(typed: DataFrame, min_invoices: int = MIN_PAIR_INVOICES) -> DataFrame:

@@ -47,12 +47,12 @@ def review_words(raw: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """Tokens without stop words, with the sizes of both arrays (NULL for NULL text)."""
     tokens = tokenize(F.col("review_str"))
     with_tokens = raw.select(F.col("id_review").alias("review_id"), tokens.alias("tokens"))
-    words = remove_stop_words(F.col("tokens"), stop_words)
-    return with_tokens.select(
+    with_words = with_tokens.select("review_id", "tokens", remove_stop_words(F.col("tokens"), stop_words).alias("words"))
+    return with_words.select(
         "review_id",
-        words.alias("words"),
+        "words",
         F.when(F.col("tokens").isNotNull(), F.size("tokens")).alias("n_tokens"),
-        F.when(F.col("tokens").isNotNull(), F.size(words)).alias("n_words"),
+        F.when(F.col("words").isNotNull(), F.size("words")).alias("n_words"),
     )
 
 

@@ -47,6 +47,19 @@ def build_value_dimension(logs: DataFrame, key: str, attr: str) -> DataFrame:
     return _with_unknown(logs.sparkSession, keyed, key, attr)
 
 
+def build_value_dimensions(logs: DataFrame) -> dict[str, DataFrame]:
+    """All keyed dimensions from one distinct-and-rank job over (dimension, value) pairs."""
+    pairs = ", ".join(f"'{name}', {attr}" for name, _, attr in VALUE_DIMENSIONS)
+    values = logs.selectExpr(f"stack({len(VALUE_DIMENSIONS)}, {pairs}) AS (dim_name, value)")
+    values = values.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
+    ranked = group_positions(values, ["dim_name"], ["value"], "key")
+    out = {}
+    for name, key, attr in VALUE_DIMENSIONS:
+        keyed = ranked.where(F.col("dim_name") == name).select(F.col("key").cast("bigint").alias(key), F.col("value").alias(attr))
+        out[name] = _with_unknown(logs.sparkSession, keyed, key, attr)
+    return out
+
+
 def build_dim_date(logs: DataFrame) -> DataFrame:
     dates = logs.select("log_date").where(F.col("log_date").isNotNull()).distinct()
     keyed = dates.select(date_key(F.col("log_date")).alias("id_date"), "log_date", *date_parts(F.col("log_date")))

@@ -82,9 +82,7 @@ def _require_non_null(fact: DataFrame) -> DataFrame:
 def write_dimensions(parsed: DataFrame, warehouse: str) -> dict[str, DataFrame]:
     """Build and write the five dimensions; return them read back from storage."""
     spark = parsed.sparkSession
-    built = {"dim_date": ops.build_dim_date(parsed)}
-    for name, key, attr in ops.VALUE_DIMENSIONS:
-        built[name] = ops.build_value_dimension(parsed, key, attr)
+    built = {"dim_date": ops.build_dim_date(parsed), **ops.build_value_dimensions(parsed)}
     out = {}
     for name, df in built.items():
         df.write.mode("overwrite").parquet(f"{warehouse}/{name}")
@@ -96,7 +94,13 @@ def build_warehouse(
     reviews: DataFrame, logs: DataFrame, purchases: DataFrame, warehouse: str
 ) -> WarehouseReport:
     """Write the dimensions and the fact below ``warehouse`` from raw inputs."""
-    parsed = log_ops.parse_logs(logs, browser=True).where(~F.col("quarantined"))
+    # the logs are parsed once and the dimension attributes materialized for all dimensions
+    parsed = (
+        log_ops.parse_logs(logs, browser=True)
+        .where(~F.col("quarantined"))
+        .select("log_date", "device", "location", "os", "browser")
+        .checkpoint(eager=True)
+    )
     dims = write_dimensions(parsed, warehouse)
     obs = Observation("fact_inputs")
     current = review_ops.latest_reviews(reviews).observe(

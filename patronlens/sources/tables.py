@@ -17,9 +17,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table; Parquet keeps column pruning and filter pushdown at the scan."""
-    return spark.read.parquet(table_path(root, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer splits than that.
+
+    Parsing and tokenizing cost CPU per row; a table stored as one small file would
+    otherwise be parsed by a single task.  Large inputs already split into more
+    partitions than there are cores and are left alone, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, root: str, name: str, keep_order: bool = False) -> DataFrame:
+    """One raw table; Parquet keeps column pruning and filter pushdown at the scan.
+
+    With ``keep_order`` the rows stay in file order (no spreading), for jobs that number
+    lines by their position.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return df if keep_order else spread(df)
 
 
 def stop_word_list(spark: SparkSession, root: str, limit: int = 100_000) -> list[str]:
