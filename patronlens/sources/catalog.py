@@ -42,7 +42,7 @@ def clear_table(spark: SparkSession, name: str) -> None:
     An overwrite with no rows works for tables over external folders too, where
     ``TRUNCATE TABLE`` is refused.
     """
-    spark.table(name).limit(0).write.insertInto(name, overwrite=True)
+    spark.createDataFrame([], spark.table(name).schema).write.insertInto(name, overwrite=True)
 
 
 def refresh_table(df: DataFrame, name: str) -> None:
