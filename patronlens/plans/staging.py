@@ -17,7 +17,7 @@ from patronlens.functions.dates import to_run_date
 from patronlens.operators import logs as log_ops
 from patronlens.operators import reviews as review_ops
 from patronlens.session import fresh_dir
-from patronlens.sources import manifest
+from patronlens.sources import fs, manifest
 from patronlens.sources.files import read_snapshots, write_snapshot
 from patronlens.sources.tables import LANDING_FILES, LOG_REVIEWS, MOVIE_REVIEW, read_table
 
@@ -200,12 +200,59 @@ def upsert_reviews(updates: DataFrame, target: DataFrame | None, keyword: str =
     )
 
 
-def upsert_staged_reviews(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
-    """Merge the landing files' reviews into an initially empty staged review table."""
-    table_root = table_root or fresh_dir(spark, "upsert_staged_reviews")
-    merged = upsert_reviews(read_table(spark, root, MOVIE_REVIEW), None)
-    merged.write.mode("overwrite").parquet(f"{table_root}/v1")
-    table = spark.read.parquet(f"{table_root}/v1")
+# Hash buckets of the staged review table; a merge rewrites only the buckets it touches.
+REVIEW_BUCKETS = 64
+STAGED_TABLE_DDL = (
+    "review_id BIGINT, user_id BIGINT, positive_review INT, updated_at TIMESTAMP_NTZ, source_file STRING, "
+    "review_str STRING, bucket INT"
+)
+
+
+def merge_reviews(spark: SparkSession, table_root: str, updates: DataFrame, buckets: int = REVIEW_BUCKETS) -> int:
+    """Merge raw review rows into the staged table at ``table_root``; return touched buckets.
+
+    The table is partitioned by ``bucket = pmod(xxhash64(review_id), buckets)``.  Only the
+    buckets that the update touches are read, merged and rewritten (dynamic partition
+    overwrite), so a daily merge costs its own share of the table, not the whole table.
+    The merged buckets are staged in a folder of their own first, because a table cannot
+    be overwritten while it is being read.
+    """
+    bucket = F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int")
+    incoming = upsert_reviews(updates, None).withColumn("bucket", bucket)
+    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+    if not touched:
+        return 0
+    target = None
+    if fs.exists(spark, table_root):
+        target = spark.read.schema(STAGED_TABLE_DDL).parquet(table_root).where(F.col("bucket").isin(touched))
+    merged = upsert_reviews(
+        incoming.select(
+            F.col("review_id").alias("id_review"), F.col("updated_at").alias("landed_at"), "source_file", "review_str",
+            F.col("user_id").alias("cid"),
+        ),
+        target,
+    ).withColumn("bucket", bucket)
+    staged = fresh_dir(spark, "review_merge")
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged)
+    (
+        spark.read.schema(STAGED_TABLE_DDL).parquet(staged)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_root)
+    )
+    fs.remove_own(spark, staged)
+    return len(touched)
+
+
+def read_staged_reviews(spark: SparkSession, table_root: str) -> DataFrame:
+    table = spark.read.schema(STAGED_TABLE_DDL).parquet(table_root)
     return table.select("review_id", "user_id", "positive_review", "updated_at")
 
 
+def upsert_staged_reviews(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Merge the landing files' reviews into an initially empty staged review table.
+
+    Merging is associative, so all files are applied as one merge here; applying them
+    one landing day at a time gives the same table.
+    """
+    table_root = table_root or fresh_dir(spark, "upsert_staged_reviews")
+    merge_reviews(spark, table_root, read_table(spark, root, MOVIE_REVIEW))
+    return read_staged_reviews(spark, table_root)

@@ -108,3 +108,16 @@ def test_scan_purchase_range_refuses_unbounded_and_prunes(spark, small_root):
     assert "PartitionFilters: [isnotnull(invoice_month" in plan
     assert df.count() == tables.typed_purchase_rows(spark, small_root).where(
         (F.col("invoice_date") >= dt.datetime(2024, 3, 1)) & (F.col("invoice_date") < dt.datetime(2024, 6, 1))).count()
+
+
+def test_merges_day_by_day_equal_one_merge_and_repeat_changes_nothing(spark, odd_root):
+    raw = read_table(spark, odd_root, "movie_review")
+    whole = staging.upsert_staged_reviews(spark, odd_root)
+    table = fresh_dir(spark, "staged_reviews")
+    months = sorted(r.m for r in raw.select(F.trunc(F.to_date("landed_at"), "month").alias("m")).distinct().collect())
+    for m in months:
+        staging.merge_reviews(spark, table, raw.where(F.trunc(F.to_date("landed_at"), "month") == F.lit(m)))
+    staging.merge_reviews(spark, table, raw.where(F.trunc(F.to_date("landed_at"), "month") == F.lit(months[0])))
+    stepwise = staging.read_staged_reviews(spark, table)
+    assert sorted(map(tuple, stepwise.collect())) == sorted(map(tuple, whole.collect()))
+    assert stepwise.count() == raw.select("id_review").distinct().count()
