@@ -75,9 +75,15 @@ def latest_logs(raw: DataFrame) -> DataFrame:
     ``log`` (NULL lowest).  The winner is chosen with a combinable ``max`` aggregate and
     only the winners' documents are read with XPath.
     """
-    ok = flag_logs(raw).where(~F.col("quarantined"))
-    version = F.struct("landed_at", "source_file", "log")
-    g = ok.groupBy("id_review").agg(F.max(version).alias("w"), F.count(F.lit(1)).alias("copies"))
+    # the quarantine test sits inside the aggregate, which keeps it after any repartition
+    usable = ~F.col("quarantined")
+    version = F.when(usable, F.struct("landed_at", "source_file", "log"))
+    g = (
+        flag_logs(raw)
+        .groupBy("id_review")
+        .agg(F.max(version).alias("w"), F.count_if(usable).alias("copies"))
+        .where(F.col("copies") > 0)
+    )
     doc = F.col("w.log")
     fields = _fields(doc, ~is_blank_doc(doc), browser=True)
     out = g.select(F.col("id_review").alias("log_id"), *fields, F.col("w.landed_at").alias("landed_at"), "copies")
@@ -95,6 +101,17 @@ def latest_logs(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_parsed(parsed: DataFrame) -> DataFrame:
+    """``latest_logs`` from rows already parsed by ``parse_logs(raw, browser=True)``."""
+    usable = ~F.col("quarantined")
+    fields = ["log_date", "device", "location", "os", "browser", "ip_address", "phone_number"]
+    version = F.when(usable, F.struct("landed_at", "source_file", "log", *fields))
+    g = parsed.groupBy("id_review").agg(F.max(version).alias("w"), F.count_if(usable).alias("copies")).where(F.col("copies") > 0)
+    return g.select(
+        F.col("id_review").alias("log_id"), *[F.col(f"w.{f}").alias(f) for f in fields], F.col("w.landed_at").alias("landed_at"), "copies"
+    )
+
+
 def lenient_logs(raw: DataFrame) -> DataFrame:
     """Flatten logs with one XML parse per row; missing elements NULL, text trimmed.
 

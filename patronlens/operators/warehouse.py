@@ -52,7 +52,8 @@ def build_value_dimensions(logs: DataFrame) -> dict[str, DataFrame]:
     pairs = ", ".join(f"'{name}', {attr}" for name, _, attr in VALUE_DIMENSIONS)
     values = logs.selectExpr(f"stack({len(VALUE_DIMENSIONS)}, {pairs}) AS (dim_name, value)")
     values = values.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
-    ranked = group_positions(values, ["dim_name"], ["value"], "key")
+    # materialized once: every dimension below reads its own slice of it
+    ranked = group_positions(values, ["dim_name"], ["value"], "key").checkpoint(eager=True)
     out = {}
     for name, key, attr in VALUE_DIMENSIONS:
         keyed = ranked.where(F.col("dim_name") == name).select(F.col("key").cast("bigint").alias(key), F.col("value").alias(attr))
@@ -70,12 +71,12 @@ def build_dim_date(logs: DataFrame) -> DataFrame:
     return unknown.unionByName(keyed)
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, key: str, attr: str) -> DataFrame:
+def lookup_key(df: DataFrame, dim: DataFrame, key: str, attr: str, dim_rows: int | None = None) -> DataFrame:
     """Replace ``attr`` by the dimension key; no match gives 0.
 
-    The dimension is broadcast only after its size is checked.
+    The dimension is broadcast only after its size is checked (or known).
     """
-    known = broadcast_if_small(dim.where(F.col(key) != 0).select(key, F.col(attr).alias("_attr")))
+    known = broadcast_if_small(dim.where(F.col(key) != 0).select(key, F.col(attr).alias("_attr")), known_rows=dim_rows)
     joined = df.join(known, df[attr] == known["_attr"], "left")
     return joined.withColumn(key, F.coalesce(F.col(key), F.lit(0).cast("bigint"))).drop("_attr")
 
@@ -85,6 +86,7 @@ def build_fact(
     current_logs: DataFrame,
     spend: DataFrame,
     dims: dict[str, DataFrame],
+    dim_rows: dict[str, int] | None = None,
 ) -> DataFrame:
     """The eight-column fact from current reviews, their logs and customer spend.
 
@@ -99,7 +101,7 @@ def build_fact(
     for name, key, attr in VALUE_DIMENSIONS:
         if name == "dim_device":
             continue
-        paired = lookup_key(paired, dims[name], key, attr)
+        paired = lookup_key(paired, dims[name], key, attr, (dim_rows or {}).get(name))
     keys = ["id_customer", "id_insert_date", "id_location", "id_os", "id_browser"]
     grain = paired.groupBy(*keys).agg(
         F.sum("positive_review").cast("bigint").alias("review_score"),

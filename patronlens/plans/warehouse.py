@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,35 +80,42 @@ def _require_non_null(fact: DataFrame) -> DataFrame:
     return fact.select(*guarded)
 
 
-def write_dimensions(parsed: DataFrame, warehouse: str) -> dict[str, DataFrame]:
-    """Build and write the five dimensions; return them read back from storage."""
+def write_dimensions(parsed: DataFrame, warehouse: str, sizes: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Build and write the five dimensions; return them read back from storage.
+
+    With ``sizes`` given, each dimension's row count, observed during its write, is
+    stored in it.
+    """
     spark = parsed.sparkSession
     built = {"dim_date": ops.build_dim_date(parsed), **ops.build_value_dimensions(parsed)}
-    out = {}
-    for name, df in built.items():
-        df.write.mode("overwrite").parquet(f"{warehouse}/{name}")
-        out[name] = spark.read.schema(DIM_DDL[name]).parquet(f"{warehouse}/{name}")
-    return out
+
+    def write(name: str) -> int:
+        obs = Observation(f"rows_{name}")
+        built[name].observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{warehouse}/{name}")
+        return int(obs.get["rows"])
+
+    # the five small writes are independent jobs and run side by side
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        counts = dict(zip(built, pool.map(write, list(built))))
+    if sizes is not None:
+        sizes.update(counts)
+    return {name: spark.read.schema(DIM_DDL[name]).parquet(f"{warehouse}/{name}") for name in built}
 
 
 def build_warehouse(
     reviews: DataFrame, logs: DataFrame, purchases: DataFrame, warehouse: str
 ) -> WarehouseReport:
     """Write the dimensions and the fact below ``warehouse`` from raw inputs."""
-    # the logs are parsed once and the dimension attributes materialized for all dimensions
-    parsed = (
-        log_ops.parse_logs(logs, browser=True)
-        .where(~F.col("quarantined"))
-        .select("log_date", "device", "location", "os", "browser")
-        .checkpoint(eager=True)
-    )
-    dims = write_dimensions(parsed, warehouse)
+    # the logs are parsed once, materialized, and feed both the dimensions and the current logs
+    parsed = log_ops.parse_logs(logs, browser=True).drop("log_date_text").checkpoint(eager=True)
+    sizes: dict[str, int] = {}
+    dims = write_dimensions(parsed.where(~F.col("quarantined")), warehouse, sizes)
     obs = Observation("fact_inputs")
     current = review_ops.latest_reviews(reviews).observe(
         obs, F.count_if(F.col("user_id").isNull()).alias("without_customer"), F.count(F.lit(1)).alias("reviews")
     )
     spend = purchase_ops.customer_spend(purchase_ops.type_purchases(purchases))
-    fact = ops.build_fact(current, log_ops.latest_logs(logs), spend, dims)
+    fact = ops.build_fact(current, log_ops.latest_parsed(parsed), spend, dims, sizes)
     fact_obs = Observation("fact_rows")
     _require_non_null(fact).observe(fact_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
         f"{warehouse}/fact_movie_analytics"

@@ -36,11 +36,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/patronlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven to hold at most ``limit`` rows.
 
-    The check reads at most ``limit + 1`` rows; above the bound the join stays a
-    shuffle join, which Spark's adaptive execution may still turn into a broadcast.
+    ``known_rows`` is a count already observed (for example while the table was
+    written); otherwise the check reads at most ``limit + 1`` rows.  Above the bound the
+    join stays a shuffle join, which Spark's adaptive execution may still turn into a
+    broadcast.
     """
-    n = df.limit(limit + 1).count()
+    n = known_rows if known_rows is not None else df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
