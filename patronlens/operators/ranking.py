@@ -37,10 +37,13 @@ def _with_local_index(df: DataFrame) -> DataFrame:
     )
 
 
-def _attach_offsets(indexed: DataFrame, name: str, total: str | None) -> DataFrame:
-    # the indexed rows are materialized once so that counts and rows see the same layout
-    indexed = indexed.checkpoint(eager=True)
-    counts = indexed.groupBy(_PID).agg((F.max(_LOCAL) + 1).alias(_COUNT))
+def _attach_offsets(indexed: DataFrame, name: str, total: str | None, counted: DataFrame | None = None) -> DataFrame:
+    # rows after a shuffle are materialized once so that counts and rows see the same
+    # layout; a plain file scan has a fixed layout and is counted by a second scan instead
+    if counted is None:
+        indexed = indexed.checkpoint(eager=True)
+        counted = indexed
+    counts = counted.groupBy(_PID).agg((F.max(_LOCAL) + 1).alias(_COUNT))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _PID,
@@ -73,9 +76,11 @@ def global_positions(
 def file_positions(df: DataFrame, name: str = "line_no") -> DataFrame:
     """Add the 1-based position of each row in the order the scan reads it.
 
-    For a single file this is the file's row order, since its splits are read in order.
+    ``df`` must be a file scan with row-wise projections only, so that its partitions
+    are the file splits; for a single file this is the file's row order, since its
+    splits are read in order.  Partition sizes come from a scan that reads no columns.
     """
-    return _attach_offsets(_with_local_index(df), name, None)
+    return _attach_offsets(_with_local_index(df), name, None, counted=_with_local_index(df.select()))
 
 
 def value_keys(values: DataFrame, value_col: str, key_col: str, partitions: int | None = None) -> DataFrame:

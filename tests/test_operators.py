@@ -121,3 +121,23 @@ def test_merges_day_by_day_equal_one_merge_and_repeat_changes_nothing(spark, odd
     stepwise = staging.read_staged_reviews(spark, table)
     assert sorted(map(tuple, stepwise.collect())) == sorted(map(tuple, whole.collect()))
     assert stepwise.count() == raw.select("id_review").distinct().count()
+
+
+def test_file_positions_follow_file_order_across_splits(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from patronlens.operators.ranking import file_positions
+
+    n = 20000
+    path = str(tmp_path / "lines.parquet")
+    pq.write_table(pa.table({"pos": list(range(1, n + 1)), "pad": ["x" * 50] * n}), path, row_group_size=500)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = spark.read.parquet(path)
+        assert df.rdd.getNumPartitions() > 1
+        numbered = file_positions(df)
+        assert numbered.where(F.col("line_no") != F.col("pos")).count() == 0
+        assert numbered.count() == n
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
