@@ -59,15 +59,24 @@ def as_flag(condition: Column) -> Column:
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))
 
 
+# Non-ASCII characters whose lower case contains these ASCII letters: the Kelvin sign
+# lower-cases to 'k' and the dotted capital I to 'i' followed by a combining dot.
+_UNSAFE_CASELESS = set("ki")
+
+
 def has_token(text: Column, word: str) -> Column:
     """Whether the tokens of ``text`` include ``word`` (already lower case).
 
-    For an ordinary word this is one regular-expression scan of the lower-cased text,
-    with no token array built: the word must sit between separators or text ends.
+    For an ordinary word this is one regular-expression scan, with no token array
+    built: the word must sit between separators or text ends.  For an ASCII word
+    without 'k' or 'i', an ASCII case-insensitive match on the original text equals a
+    match on the lower-cased text, so the text is not copied to lower case at all.
     """
     if word == "" or word != word.lower() or any(c in word for c in _SEPARATORS):
         return F.coalesce(contains_token(tokenize(text), word), F.lit(False))
     pattern = "(?:^|" + SEPARATOR_CLASS + ")" + re.escape(word) + "(?:" + SEPARATOR_CLASS + "|\\z)"
+    if word.isascii() and not (_UNSAFE_CASELESS & set(word)):
+        return F.coalesce(text.rlike("(?i)" + pattern), F.lit(False))
     return F.coalesce(F.lower(text).rlike(pattern), F.lit(False))
 
 

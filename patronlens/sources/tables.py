@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Raw inputs of the project.
 MOVIE_REVIEW = "movie_review"
@@ -23,10 +24,14 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing and tokenizing cost CPU per row; a table stored as one small file would
     otherwise be parsed by a single task.  Large inputs already split into more
     partitions than there are cores and are left alone, with no extra shuffle.
+
+    Rows are spread on a seeded random key: filters on parsed fields then stay after the
+    shuffle (Catalyst does not move filters across a nondeterministic partitioning),
+    and a retried task sees the same rows, since the scan before it is deterministic.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.rand(seed=17))
     return df
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from patronlens.functions.text import contains_token, has_token, tokenize
 from patronlens.operators import logs as log_ops
 
-PIECES = st.sampled_from(["good", "Good", "GOOD", "good.", "goodness", "not", "a", "", "<br />", "é", "🎬", "film"])
+PIECES = st.sampled_from(
+    ["good", "Good", "GOOD", "gOoD", "good.", "goodness", "not", "a", "", "<br />", "é", "🎬", "film", "\u212aind", "KIND", "İt", "ſo"]
+)
 SEPARATORS = st.sampled_from([" ", "  ", "\t", "\n", "\r", "\x0b", "\x0c", " ", "\r\n"])
 TEXTS = st.lists(st.tuples(PIECES, SEPARATORS), max_size=12).map(lambda xs: "".join(p + s for p, s in xs))
 
@@ -26,10 +28,13 @@ def test_tokens_match_spark_ml_and_flag_matches_tokens(spark, texts):
         tokenize(F.col("review_str")).alias("ours"),
         has_token(F.col("review_str"), "good").alias("fast"),
         contains_token(tokenize(F.col("review_str")), "good").alias("slow"),
+        has_token(F.col("review_str"), "kind").alias("fast_k"),
+        contains_token(tokenize(F.col("review_str")), "kind").alias("slow_k"),
     )
     for r in out.collect():
         assert r.ml == r.ours
         assert r.fast == r.slow
+        assert r.fast_k == bool(r.slow_k)
 
 
 # Regular logs built for the test: one of each element, no padding, no repeats.
