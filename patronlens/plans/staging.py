@@ -158,7 +158,9 @@ def write_dated_snapshot(spark: SparkSession, root: str, stage_root: str | None
     work = f"{stage_root}/_by_day"
     raw = read_table(spark, root, MOVIE_REVIEW).withColumn("run_date", F.to_date("landed_at"))
     classified = review_ops.classify_reviews(raw, keep=["run_date"])
-    classified.write.mode("overwrite").partitionBy("run_date").parquet(work)
+    # range partitioning keeps a day in few files while still splitting a very busy day
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    classified.repartitionByRange(parts, "run_date").write.mode("overwrite").partitionBy("run_date").parquet(work)
     by_day = spark.read.schema(f"{STAGED_REVIEW_DDL}, run_date DATE").parquet(work)
     days = sorted(r.run_date for r in by_day.select("run_date").distinct().collect())
     snapshots = f"{stage_root}/snapshots"

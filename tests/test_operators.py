@@ -141,3 +141,32 @@ def test_file_positions_follow_file_order_across_splits(spark, tmp_path):
         assert numbered.count() == n
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_clustered_files_are_sorted_and_ranges_touch_only_at_ends(spark, odd_root):
+    path = fresh_dir(spark, "clustered")
+    tables.cluster_by_customer(tables.typed_purchase_rows(spark, odd_root), path, files=6)
+    rows = spark.read.parquet(path).select(F.col("_metadata.file_path").alias("f"), "customer_id", "invoice_no").collect()
+    by_file: dict[str, list] = {}
+    for r in rows:
+        by_file.setdefault(r.f, []).append((r.customer_id is not None, r.customer_id or "", r.invoice_no or ""))
+    ranges = []
+    for keys in by_file.values():
+        assert keys == sorted(keys)
+        ranges.append((keys[0][:2], keys[-1][:2]))
+    ranges.sort()
+    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        assert hi <= lo
+
+
+def test_expiry_drops_old_partitions_from_the_table(spark, small_root):
+    path = fresh_dir(spark, "logs_by_date")
+    tables.stage_logs_by_date(read_table(spark, small_root, "log_reviews"), path)
+    tables.register_partitioned(spark, "expiry_test_logs", path, tables.STAGED_LOG_DDL, "log_date")
+    listing = tables.expire_log_partitions(spark, "expiry_test_logs", dt.date(2024, 9, 1), 90).collect()
+    kept = sum(r.rows for r in listing if not r.expired)
+    assert any(r.expired for r in listing)
+    assert spark.table("expiry_test_logs").count() == kept
+    cutoff = dt.date(2024, 9, 1) - dt.timedelta(days=90)
+    assert spark.table("expiry_test_logs").where(F.col("log_date") < F.lit(cutoff)).count() == 0
+    assert all(r.expired == (r.log_date is not None and r.log_date < cutoff) for r in listing)
