@@ -1,4 +1,4 @@
-"""Purchase operators: typing, contract checks, customer spend and invoice analytics.
+"""Purchase operators: typing, rule checks, customer spend and invoice analytics.
 
 Money is summed as exact decimals: quantity DECIMAL(18,3) times unit price
 DECIMAL(8,3) sums without loss and is reported as DECIMAL(38,9).

@@ -29,8 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     shuffle (Catalyst does not move filters across a nondeterministic partitioning),
     and a retried task sees the same rows, since the scan before it is deterministic.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
+        return df
+    if splits < cores:
         return df.repartition(cores, F.rand(seed=17))
     return df
 
