@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,11 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise be parsed by a single task.  Large inputs already split into more
     partitions than there are cores and are left alone, with no extra shuffle.
 
-    Rows are spread on a seeded random key: filters on parsed fields then stay after the
-    shuffle (Catalyst does not move filters across a nondeterministic partitioning),
-    and a retried task sees the same rows, since the scan before it is deterministic.
+    Rows are spread on a seeded random key, so a retried task sees the same rows (the
+    scan before it is deterministic).  A row count observed right after the shuffle
+    keeps later filters on parsed fields after it: Catalyst never moves a filter below
+    observed metrics, which would change what they count.  Column pruning still reaches
+    the scan.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -35,7 +39,8 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
         return df
     if splits < cores:
-        return df.repartition(cores, F.rand(seed=17))
+        name = f"spread_rows_{uuid.uuid4().hex[:12]}"
+        return df.repartition(cores, F.rand(seed=17)).observe(name, F.count(F.lit(1)).alias("rows"))
     return df
 
 
