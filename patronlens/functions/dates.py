@@ -69,6 +69,14 @@ def date_parts(date: Column) -> list[Column]:
     ]
 
 
+def wall_clock_lit(value: dt.datetime | dt.date) -> Column:
+    """A literal for comparisons with zone-less columns: a datetime becomes a
+    TIMESTAMP_NTZ with the same wall clock, whatever the session time zone."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def format_run_date(run_date: dt.date) -> str:
     """``YYYY/MM/DD``, the folder of one day's snapshot."""
     return run_date.strftime("%Y/%m/%d")

@@ -7,7 +7,9 @@ import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, StructField, StructType
+
+from patronlens.functions.dates import wall_clock_lit
 
 # Warehouse field types and the Spark types they are stored as.
 FIELD_TYPES = {
@@ -55,7 +57,7 @@ def schema_from_fields(fields: list[dict]) -> StructType:
     out = []
     for f in fields:
         spark_type = FIELD_TYPES.get(f["type"].upper(), f["type"].lower())
-        out.append(StructField(f["name"], _parse_datatype_string(spark_type), f.get("mode", "NULLABLE").upper() != "REQUIRED"))
+        out.append(StructField(f["name"], DataType.fromDDL(spark_type), f.get("mode", "NULLABLE").upper() != "REQUIRED"))
     return StructType(out)
 
 
@@ -91,4 +93,4 @@ def scan_partitions(spark: SparkSession, path: str, schema: str, column: str, st
     if start is None or end is None:
         raise ValueError("a partitioned read needs both start and end")
     df = spark.read.schema(schema).parquet(path)
-    return df.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
+    return df.where((F.col(column) >= wall_clock_lit(start)) & (F.col(column) < wall_clock_lit(end)))
