@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patronlens.functions.dates import to_run_date
+from patronlens.operators import landing
 from patronlens.operators import logs as log_ops
 from patronlens.operators import reviews as review_ops
 from patronlens.session import fresh_dir
@@ -92,6 +93,13 @@ def stage_review_logs(spark: SparkSession, root: str, run_date: dt.date | None =
     return spark.read.schema(STAGED_LOG_DDL).parquet(report.path)
 
 
+def landing_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, ids, redelivered ids and malformed logs of every landed review and log file."""
+    return landing.landing_file_quality(
+        read_table(spark, root, LANDING_FILES), read_table(spark, root, MOVIE_REVIEW), read_table(spark, root, LOG_REVIEWS)
+    )
+
+
 def input_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Whether a usable file of each expected kind arrived on each landing day."""
     return manifest.input_manifest(read_table(spark, root, LANDING_FILES))
