@@ -170,3 +170,21 @@ def test_expiry_drops_old_partitions_from_the_table(spark, small_root):
     cutoff = dt.date(2024, 9, 1) - dt.timedelta(days=90)
     assert spark.table("expiry_test_logs").where(F.col("log_date") < F.lit(cutoff)).count() == 0
     assert all(r.expired == (r.log_date is not None and r.log_date < cutoff) for r in listing)
+
+
+def test_daily_inputs_skip_missing_and_rerun_in_place(spark, small_root):
+    listing = read_table(spark, small_root, "landing_files").where(F.col("path").endswith(".csv") & (F.col("size_bytes") > 0))
+    per_day = listing.groupBy(F.to_date("landed_at").alias("d")).agg(F.collect_set("kind").alias("kinds"))
+    only_logs = per_day.where(F.array_contains("kinds", "log_reviews") & ~F.array_contains("kinds", "movie_review")).first().d
+    both = per_day.where(F.array_contains("kinds", "log_reviews") & F.array_contains("kinds", "movie_review")).first().d
+    stage = fresh_dir(spark, "daily")
+    first = {r.kind: r for r in staging.stage_daily_inputs(spark, small_root, only_logs, stage).collect()}
+    assert not first["movie_review"].present and first["movie_review"].rows_written == 0
+    assert first["log_reviews"].present and first["log_reviews"].rows_written == first["log_reviews"].rows_read - first["log_reviews"].rows_quarantined
+    staging.stage_daily_inputs(spark, small_root, both, stage)
+    again = {r.kind: r for r in staging.stage_daily_inputs(spark, small_root, both, stage).collect()}
+    logs_back = read_snapshots(spark, f"{stage}/log_review", staging.STAGED_LOG_DDL)
+    counts = {r.snapshot_date: r["count"] for r in logs_back.groupBy("snapshot_date").count().collect()}
+    assert counts == {only_logs: first["log_reviews"].rows_written, both: again["log_reviews"].rows_written}
+    reviews_back = read_snapshots(spark, f"{stage}/movie_review", staging.STAGED_REVIEW_DDL)
+    assert reviews_back.count() == again["movie_review"].rows_written
