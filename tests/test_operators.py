@@ -188,3 +188,27 @@ def test_daily_inputs_skip_missing_and_rerun_in_place(spark, small_root):
     assert counts == {only_logs: first["log_reviews"].rows_written, both: again["log_reviews"].rows_written}
     reviews_back = read_snapshots(spark, f"{stage}/movie_review", staging.STAGED_REVIEW_DDL)
     assert reviews_back.count() == again["movie_review"].rows_written
+
+
+def test_load_reads_a_headed_csv_export(spark):
+    root = fresh_dir(spark, "csv_export")
+    path = f"{root}/export.csv"
+    os.makedirs(path.replace("file:", ""), exist_ok=True)
+    # a two-line export made up for the test: a doubled quote, a newline inside quotes, an empty quoted field
+    with open(path.replace("file:", "") + "/part-0.csv", "w") as fh:
+        fh.write("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n")
+        fh.write('536365,85123A,"say ""hi"", ok",6,12/1/2010 8:26,2.5555,17850,United Kingdom\n')
+        fh.write('536366,22633,"two\nlines",1,12/1/2010 8:28,1.85,,""\n')
+    wh = fresh_dir(spark, "wh")
+    report = tables.load_purchases(spark, path, wh, namespace="csv_test", fmt="csv")
+    rows = sorted(spark.table(report.table).collect(), key=lambda r: r.invoice_no)
+    assert report.rows == 2
+    assert rows[0].description == 'say "hi", ok' and str(rows[0].unit_price) == "2.556"
+    assert rows[1].description == "two\nlines" and rows[1].customer_id is None and rows[1].country == ""
+    bad = f"{root}/bad.csv"
+    os.makedirs(bad.replace("file:", ""), exist_ok=True)
+    with open(bad.replace("file:", "") + "/part-0.csv", "w") as fh:
+        fh.write('a,b,c,d,e,f,g,h\n536367,1,x,"",12/1/2010 8:28,1.85,1,UK\n')
+    with pytest.raises(tables.PurchaseLoadError):
+        tables.load_purchases(spark, bad, wh, namespace="csv_test", fmt="csv")
+    assert spark.table(report.table).count() == 2
