@@ -29,6 +29,7 @@ from patronlens.functions.purchases import (
     typed_columns,
 )
 from patronlens.operators.ranking import file_positions, global_positions
+from patronlens.session import checkpointed
 
 # Basket analysis ignores pairs seen together on fewer invoices than this.
 MIN_PAIR_INVOICES = 20
@@ -276,7 +277,7 @@ def frequent_product_pairs(typed: DataFrame, min_invoices: int = MIN_PAIR_INVOIC
     parts = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     model = FPGrowth(itemsCol="items", minSupport=(min_invoices - 0.5) / n, minConfidence=1.0, numPartitions=parts).fit(baskets)
     # the itemsets are read twice below; materialized once, the mining runs once
-    sets = model.freqItemsets.checkpoint(eager=True)
+    sets = checkpointed(model.freqItemsets)
     singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("code"), F.col("freq").alias("support"))
     pairs = sets.where(F.size("items") == 2).select(
         F.least(F.col("items")[0], F.col("items")[1]).alias("code_a"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronlens.session import checkpointed
+
 _PID = "_rank_pid"
 _LOCAL = "_rank_local"
 _COUNT = "_rank_count"
@@ -41,7 +43,7 @@ def _attach_offsets(indexed: DataFrame, name: str, total: str | None, counted: D
     # rows after a shuffle are materialized once so that counts and rows see the same
     # layout; a plain file scan has a fixed layout and is counted by a second scan instead
     if counted is None:
-        indexed = indexed.checkpoint(eager=True)
+        indexed = checkpointed(indexed)
         counted = indexed
     counts = counted.groupBy(_PID).agg((F.max(_LOCAL) + 1).alias(_COUNT))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

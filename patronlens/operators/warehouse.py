@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patronlens.functions.dates import date_key, date_parts
 from patronlens.functions.purchases import MONEY_TYPE
 from patronlens.operators.ranking import group_positions, value_keys
-from patronlens.session import broadcast_if_small
+from patronlens.session import broadcast_if_small, checkpointed
 
 FACT_COLUMNS = [
     "id_customer",
@@ -53,7 +53,7 @@ def build_value_dimensions(logs: DataFrame) -> dict[str, DataFrame]:
     values = logs.selectExpr(f"stack({len(VALUE_DIMENSIONS)}, {pairs}) AS (dim_name, value)")
     values = values.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
     # materialized once: every dimension below reads its own slice of it
-    ranked = group_positions(values, ["dim_name"], ["value"], "key").checkpoint(eager=True)
+    ranked = checkpointed(group_positions(values, ["dim_name"], ["value"], "key"))
     out = {}
     for name, key, attr in VALUE_DIMENSIONS:
         keyed = ranked.where(F.col("dim_name") == name).select(F.col("key").cast("bigint").alias(key), F.col("value").alias(attr))

@@ -13,7 +13,7 @@ from patronlens.operators import purchases as purchase_ops
 from patronlens.operators import reviews as review_ops
 from patronlens.operators import warehouse as ops
 from patronlens.operators.sentiment import DIMENSION_FIELDS
-from patronlens.session import fresh_dir
+from patronlens.session import checkpointed, fresh_dir
 from patronlens.sources.tables import LOG_REVIEWS, MOVIE_REVIEW, PRIOR_DIMS, USER_PURCHASE, read_table
 
 DIM_DDL = {
@@ -107,7 +107,7 @@ def build_warehouse(
 ) -> WarehouseReport:
     """Write the dimensions and the fact below ``warehouse`` from raw inputs."""
     # the logs are parsed once, materialized, and feed both the dimensions and the current logs
-    parsed = log_ops.parse_logs(logs, browser=True).drop("log_date_text").checkpoint(eager=True)
+    parsed = checkpointed(log_ops.parse_logs(logs, browser=True).drop("log_date_text"))
     sizes: dict[str, int] = {}
     dims = write_dimensions(parsed.where(~F.col("quarantined")), warehouse, sizes)
     obs = Observation("fact_inputs")

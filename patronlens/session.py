@@ -31,6 +31,27 @@ def shared_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def use_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write below the session's configured shared folder.
+
+    Only the folder the session names is applied; none is made up here.
+    """
+    try:
+        sc = spark.sparkContext
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(shared_root(spark))
+    except RuntimeError:
+        raise
+    except Exception:  # Spark Connect sessions manage checkpoints on the server
+        return
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized in the shared checkpoint folder, cutting its lineage."""
+    use_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/patronlens/{label}-{uuid.uuid4().hex[:12]}"
