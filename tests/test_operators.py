@@ -212,3 +212,16 @@ def test_load_reads_a_headed_csv_export(spark):
     with pytest.raises(tables.PurchaseLoadError):
         tables.load_purchases(spark, bad, wh, namespace="csv_test", fmt="csv")
     assert spark.table(report.table).count() == 2
+
+
+def test_every_fact_key_resolves(spark, odd_root):
+    wh = fresh_dir(spark, "warehouse_keys")
+    fact = warehouse.build_movie_analytics_warehouse(spark, odd_root, warehouse=wh)
+    checks = [("dim_date", "id_insert_date", "id_date"), ("dim_location", "id_location", "id_location"),
+              ("dim_os", "id_os", "id_os"), ("dim_browser", "id_browser", "id_browser")]
+    for dim_name, fact_key, dim_key in checks:
+        dim = spark.read.schema(warehouse.DIM_DDL[dim_name]).parquet(f"{wh}/{dim_name}")
+        assert dim.where(F.col(dim_key) == 0).count() == 1
+        assert dim.groupBy(dim_key).count().where(F.col("count") > 1).count() == 0
+        missing = fact.join(dim.select(F.col(dim_key).alias(fact_key)), fact_key, "left_anti")
+        assert missing.count() == 0, dim_name
