@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronlens.functions.dates import parse_log_date
+from patronlens.session import fence
 from patronlens.functions.xml import (
     BROWSER_FIELD,
     LOG_FIELDS,
@@ -37,10 +38,10 @@ def parse_logs(raw: DataFrame, browser: bool = False) -> DataFrame:
     Fields are read only from well-formed documents; NULL, empty and malformed logs give
     NULL fields.  Every input column is kept.
     """
-    flagged = flag_logs(raw)
+    flagged = fence(flag_logs(raw), "flagged_logs")
     readable = ~is_blank_doc(F.col("log")) & ~F.col("quarantined")
     parsed = flagged.select("*", *_fields(F.col("log"), readable, browser))
-    return parsed.withColumn("log_date", parse_log_date(F.col("log_date_text")))
+    return fence(parsed.withColumn("log_date", parse_log_date(F.col("log_date_text"))), "parsed_logs")
 
 
 def staged_logs(parsed: DataFrame) -> DataFrame:
@@ -87,6 +88,7 @@ def latest_logs(raw: DataFrame) -> DataFrame:
     doc = F.col("w.log")
     fields = _fields(doc, ~is_blank_doc(doc), browser=True)
     out = g.select(F.col("id_review").alias("log_id"), *fields, F.col("w.landed_at").alias("landed_at"), "copies")
+    out = fence(out, "current_log_fields")
     return out.select(
         "log_id",
         parse_log_date(F.col("log_date_text")).alias("log_date"),
@@ -122,6 +124,7 @@ def lenient_logs(raw: DataFrame) -> DataFrame:
     wf = F.coalesce(well_formed_from(F.col("log"), F.col("_x._corrupt_record")), F.lit(False))
     parsed = parsed.withColumn("_ok", wf)
     cols = {name: F.when(F.col("_ok"), F.col(f"_x.log.{element}")) for name, element in fields}
+    parsed = fence(parsed, "lenient_logs")
     return parsed.select(
         F.col("id_review").alias("log_id"),
         parse_log_date(cols["log_date_text"]).alias("log_date"),

@@ -46,6 +46,18 @@ def use_checkpoint_dir(spark: SparkSession) -> None:
         return
 
 
+def fence(df: DataFrame, label: str) -> DataFrame:
+    """Keep later filters from being moved below this point.
+
+    Catalyst moves a filter below the projection that computes its columns by copying
+    their expressions into the filter; for costly expressions (XML parsing) that means
+    computing them again, several times.  An observed row count is never crossed by a
+    filter, because that would change what it counts, so the filter reads the computed
+    columns instead.  Column pruning still passes through.
+    """
+    return df.observe(f"{label}_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` materialized in the shared checkpoint folder, cutting its lineage."""
     use_checkpoint_dir(df.sparkSession)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.session import fence
+
 # Raw inputs of the project.
 MOVIE_REVIEW = "movie_review"
 LOG_REVIEWS = "log_reviews"
@@ -39,8 +39,7 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
         return df
     if splits < cores:
-        name = f"spread_rows_{uuid.uuid4().hex[:12]}"
-        return df.repartition(cores, F.rand(seed=17)).observe(name, F.count(F.lit(1)).alias("rows"))
+        return fence(df.repartition(cores, F.rand(seed=17)), "spread")
     return df
 
 
