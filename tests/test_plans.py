@@ -22,3 +22,24 @@ def test_log_flattening_is_one_narrow_stage(spark, small_root):
     plan = _plan(log_ops.staged_logs(log_ops.parse_logs(raw)))
     assert "Exchange" not in plan and "Python" not in plan
     assert "source_file" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_filters_on_parsed_fields_stay_above_the_fence(spark, small_root):
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{small_root}/log_reviews.parquet")
+    plan = _plan(log_ops.parse_logs(raw).where(F.col("log_date").isNotNull()))
+    filter_at = plan.index("Filter")
+    fence_at = plan.index("CollectMetrics parsed_logs")
+    assert filter_at < fence_at
+    assert plan[:fence_at].count("XPathStringEvaluator") == 0
+
+
+def test_large_inputs_are_not_spread(spark, small_root):
+    from patronlens.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    df = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(df) is df
+    single = spark.range(0, 1000, numPartitions=1)
+    assert spread(single).rdd.getNumPartitions() == cores
