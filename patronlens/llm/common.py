@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,3 +74,28 @@ def components(edges: DataFrame, label: str = "components") -> DataFrame:
         before = after
     roots = links.select(F.col("b").alias("a"), "b").distinct()
     return links.unionByName(roots).select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], label: str = "pairs") -> DataFrame:
+    """Verified links (``a``, ``b``) that connect the nodes which share a bucket.
+
+    ``members`` has distinct rows (``bucket``, ``node``, ``more``), where ``more`` is an
+    array of further MinHash registers of the node; ``verify`` keeps the true ones of
+    candidate pairs (``a``, ``b``), where ``a`` is the larger node.
+
+    All members of a bucket are compared with its smallest one.  Those that differ from it
+    are dealt over finer buckets, by one more register, and go on until none is left.  So a
+    large group of copies costs one comparison each, a large bucket of different nodes
+    falls apart quickly, and no bucket is expanded into pairs.
+    """
+    links, register, todo = None, 0, members
+    while not todo.isEmpty():
+        first = todo.groupBy("bucket").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+        tried = materialized(todo.join(first, "bucket").where("node <> b"), label)
+        near = materialized(verify(tried.select(F.col("node").alias("a"), "b").distinct()), label)
+        links = near if links is None else links.unionByName(near)
+        finer = F.xxhash64("bucket", F.get("more", F.lit(register)))  # without a register left: the same members
+        rest = tried.join(near.withColumnRenamed("a", "node"), ["node", "b"], "left_anti")
+        todo = materialized(rest.select(finer.alias("bucket"), "node", "more"), label)
+        register += 1
+    return links if links is not None else members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)

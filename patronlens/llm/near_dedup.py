@@ -17,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.common import components, materialized
+from patronlens.llm.common import components, link_buckets, materialized
 from patronlens.llm.shingles import mix, shingles, word_hashes
 
 #: Bands and registers of a band: a pair of similarity 0.8 meets with a chance of 0.998.
 BANDS, ROWS = 21, 6
+#: Further registers, which part large buckets of different texts.
+MORE = 8
 SIMILARITY = 0.8
 GOLDEN = 0x9E3779B97F4A7C15
 
 
-def signatures(sets: list[np.ndarray], registers: int = BANDS * ROWS) -> np.ndarray:
+def signatures(sets: list[np.ndarray], registers: int = BANDS * ROWS + MORE) -> np.ndarray:
     """Weighted MinHash registers of multisets, one row each; empty sets get infinities."""
     sig = np.full((len(sets), registers), np.inf)
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -74,7 +76,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(0, len(whole), 512):
             batch = whole.slice(k, 512)
             sets = _sets(batch.column(1).to_pylist())
-            sig = signatures(sets).view(np.uint64).reshape(len(sets), BANDS, ROWS)
+            registers = signatures(sets).view(np.uint64)
+            sig = registers[:, MORE:].reshape(len(sets), BANDS, ROWS)
             band = np.arange(BANDS, dtype=np.uint64) * np.uint64(1_000_003)
             key = np.broadcast_to(band, (len(sets), BANDS))
             for r in range(ROWS):
@@ -82,8 +85,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # the sequence of all shingles stands for the exact text
             exact = np.array([np.bitwise_xor.reduce(mix(s + np.arange(len(s), dtype=np.uint64))) if len(s) else 0 for s in sets], np.uint64)
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS), pa.array(key.reshape(-1).view(np.int64)))
+            more = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * MORE), pa.array(registers[:, :MORE].reshape(-1).view(np.int64)))
             has = pa.array([len(s) > 0 for s in sets])
-            out = pa.RecordBatch.from_arrays([batch.column(0), pa.array(exact.view(np.int64)), pa.array([len(s) for s in sets], pa.int64()), bands], ["doc", "exact", "size", "bands"])
+            out = pa.RecordBatch.from_arrays([batch.column(0), pa.array(exact.view(np.int64)), pa.array([len(s) for s in sets], pa.int64()), bands, more], ["doc", "exact", "size", "bands", "more"])
             yield out.filter(has)
 
 
@@ -116,37 +120,25 @@ def classes(docs: DataFrame) -> DataFrame:
     least ``SIMILARITY`` connect.  Texts without a word and rows without an id link with
     nothing; rows that share an id count as one document, under any of their texts.
     ``doc_id`` must be an integer.
-
-    In a bucket all members are compared with its smallest one; those that differ from it
-    are compared again, with all others against the smallest of them, until none is left.
-    So a large group of copies costs one comparison each.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
-    signed = materialized(texts.mapInArrow(_sign, "doc long, exact long, size long, bands array<long>"), "signatures")
-    copies = signed.groupBy("exact", "size").agg(F.min("doc").alias("b"), F.any_value("bands").alias("bands"))
+    signed = materialized(texts.mapInArrow(_sign, "doc long, exact long, size long, bands array<long>, more array<long>"), "signatures")
+    copies = signed.groupBy("exact", "size").agg(F.min("doc").alias("b"), F.any_value("bands").alias("bands"), F.any_value("more").alias("more"))
     copies = materialized(copies, "distinct-texts")
-    links = signed.join(copies.drop("bands"), ["exact", "size"]).select(F.col("doc").alias("a"), "b").where("a <> b")
+    links = signed.join(copies.drop("bands", "more"), ["exact", "size"]).select(F.col("doc").alias("a"), "b").where("a <> b")
 
-    members = copies.select(F.col("b").alias("doc"), F.explode("bands").alias("bucket"))
+    members = copies.select(F.col("b").alias("node"), F.explode("bands").alias("bucket"), "more")
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialized(members.join(shared, "bucket").distinct(), "buckets")
-    wanted = members.select("doc").distinct()
-    items = materialized(texts.join(wanted, "doc", "left_semi").mapInArrow(_multisets, "doc long, items binary").groupBy("doc").agg(F.any_value("items").alias("items")), "multisets")
-    todo, checked = members, None
-    while not todo.isEmpty():
-        first = todo.groupBy("bucket").agg(F.min("doc").alias("b"))
-        tried = members.join(first, "bucket").where("doc <> b")
-        pairs = tried.select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = materialized(pairs, "pairs")
-        checked = pairs if checked is None else checked.unionByName(pairs)
-        sides = pairs.join(items.select(F.col("doc").alias("a"), F.col("items").alias("x")), "a").join(items.select(F.col("doc").alias("b"), F.col("items").alias("y")), "b")
-        near = materialized(sides.mapInArrow(_verify, "a long, b long"), "links")
-        links = links.unionByName(near)
-        linked = near.select(F.col("a").alias("doc"), "b").unionByName(near.select(F.col("b").alias("doc"), F.col("a").alias("b")))
-        rest = todo.join(first, "bucket").where("doc <> b").join(linked, ["doc", "b"], "left_anti")
-        todo = materialized(rest.select("doc", "bucket"), "rest")
+    members = materialized(members.join(shared, "bucket"), "buckets")
+    wanted = members.select(F.col("node").alias("doc")).distinct()
+    items = texts.join(wanted, "doc", "left_semi").mapInArrow(_multisets, "doc long, items binary")
+    items = materialized(items.groupBy("doc").agg(F.any_value("items").alias("items")), "multisets")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        side = lambda node, name: items.select(F.col("doc").alias(node), F.col("items").alias(name))
+        return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(_verify, "a long, b long")
+
+    links = links.unionByName(link_buckets(members, verify))
     return components(links, "near-duplicates").select(F.col("node").alias("doc"), F.col("component").alias("class"))
 
 
