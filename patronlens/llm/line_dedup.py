@@ -160,7 +160,8 @@ def drop_repeated_lines(docs: DataFrame, counts: bool = False) -> DataFrame:
     columns of these names.
     """
     gone = materialized(dropped_lines(docs).select(F.col("doc").alias(f"{HIDDEN}doc"), F.col("positions").alias(HIDDEN)), "dropped-lines")
-    joined = docs.join(gone, docs["doc_id"] == gone[f"{HIDDEN}doc"], "left").drop(f"{HIDDEN}doc")
+    # a merge join at every size: the list of lines grows with the corpus
+    joined = docs.join(gone.hint("merge"), docs["doc_id"] == gone[f"{HIDDEN}doc"], "left").drop(f"{HIDDEN}doc")
     lines = f"{HIDDEN}lines"
     joined = joined.withColumn(lines, _lines(F.col("text")))
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), HIDDEN)

@@ -131,7 +131,7 @@ def classes(docs: DataFrame) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialized(members.join(shared, "bucket"), "buckets")
     wanted = members.select(F.col("node").alias("doc")).distinct()
-    items = texts.join(wanted, "doc", "left_semi").mapInArrow(_multisets, "doc long, items binary")
+    items = texts.join(wanted.hint("merge"), "doc", "left_semi").mapInArrow(_multisets, "doc long, items binary")
     items = materialized(items.groupBy("doc").agg(F.any_value("items").alias("items")), "multisets")
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -154,4 +154,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class; rows that share the id all stay."""
     gone = materialized(classes(docs).where("doc <> class").select(F.col("doc").alias("__copy__")), "copies")
-    return docs.join(gone, docs["doc_id"] == gone["__copy__"], "left_anti")
+    return docs.join(gone.hint("merge"), docs["doc_id"] == gone["__copy__"], "left_anti")
