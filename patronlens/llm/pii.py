@@ -41,6 +41,9 @@ GIVEN = {
 }
 SYLLABLES = {"latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "so", "tu", "ve"), "cyrillic": ("ба", "де", "ви", "го", "ка", "ле", "ми", "но", "ра", "со")}
 
+#: Draws after which entities share a surrogate: their format has too few values.
+ATTEMPTS = 8
+
 HIDDEN = "__surrogates_drawn_again__"
 
 
@@ -146,7 +149,8 @@ def drawn_again(mentions: DataFrame, surrogates: Surrogates) -> DataFrame:
         owners = current.groupBy("kind", "surrogate").agg(F.min("value").alias("owner"), F.count("*").alias("n"))
         shared = current.join(owners.where("n > 1"), ["kind", "surrogate"]).where("value <> owner")
         taken = current.join(real, ["kind", "surrogate"], "left_semi")
-        losers = materialized(shared.select("kind", "value").union(taken.select("kind", "value")).distinct(), "surrogates")
+        losers = shared.select("kind", "value", "attempt").union(taken.select("kind", "value", "attempt")).where(F.col("attempt") < ATTEMPTS)
+        losers = materialized(losers.select("kind", "value").distinct(), "surrogates")
         if losers.isEmpty():
             return current.where("attempt > 0").select("kind", "value", "attempt")
         moved = current.join(losers, ["kind", "value"], "left_semi").withColumn("attempt", F.col("attempt") + 1)
