@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patronlens.functions.dates import date_key, date_parts
 from patronlens.functions.purchases import MONEY_TYPE
 from patronlens.operators.ranking import group_positions, value_keys
-from patronlens.session import broadcast_if_small, checkpointed
+from patronlens.session import checkpointed
 
 FACT_COLUMNS = [
     "id_customer",
@@ -71,12 +71,9 @@ def build_dim_date(logs: DataFrame) -> DataFrame:
     return unknown.unionByName(keyed)
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, key: str, attr: str, dim_rows: int | None = None) -> DataFrame:
-    """Replace ``attr`` by the dimension key; no match gives 0.
-
-    The dimension is broadcast only after its size is checked (or known).
-    """
-    known = broadcast_if_small(dim.where(F.col(key) != 0).select(key, F.col(attr).alias("_attr")), known_rows=dim_rows)
+def lookup_key(df: DataFrame, dim: DataFrame, key: str, attr: str) -> DataFrame:
+    """Replace ``attr`` by the dimension key; no match gives 0."""
+    known = dim.where(F.col(key) != 0).select(key, F.col(attr).alias("_attr"))
     joined = df.join(known, df[attr] == known["_attr"], "left")
     return joined.withColumn(key, F.coalesce(F.col(key), F.lit(0).cast("bigint"))).drop("_attr")
 
@@ -86,7 +83,6 @@ def build_fact(
     current_logs: DataFrame,
     spend: DataFrame,
     dims: dict[str, DataFrame],
-    dim_rows: dict[str, int] | None = None,
 ) -> DataFrame:
     """The eight-column fact from current reviews, their logs and customer spend.
 
@@ -101,7 +97,7 @@ def build_fact(
     for name, key, attr in VALUE_DIMENSIONS:
         if name == "dim_device":
             continue
-        paired = lookup_key(paired, dims[name], key, attr, (dim_rows or {}).get(name))
+        paired = lookup_key(paired, dims[name], key, attr)
     keys = ["id_customer", "id_insert_date", "id_location", "id_os", "id_browser"]
     grain = paired.groupBy(*keys).agg(
         F.sum("positive_review").cast("bigint").alias("review_score"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patronlens.operators import logs as ops
 from patronlens.operators import sentiment
 from patronlens.plans.reviews import latest_reviews
+from patronlens.session import fresh_dir
 from patronlens.sources.tables import LOG_REVIEWS, MOVIE_REVIEW, PRIOR_DIMS, read_table
 
 # Logs landing more than this many days after their log date are late.
@@ -18,9 +19,12 @@ def _raw_logs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LOG_REVIEWS)
 
 
-def log_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Raw log rows that cannot be parsed or whose date text is unusable, with the reason."""
-    return ops.log_quarantine(ops.parse_logs(_raw_logs(spark, root)))
+def log_quarantine(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the raw log rows that cannot be parsed or whose date text is unusable, with the
+    reason, and read them back."""
+    path = path or fresh_dir(spark, "log_quarantine")
+    ops.log_quarantine(ops.parse_logs(_raw_logs(spark, root))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def latest_logs(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ def typed_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 def coerce_purchase_types(spark: SparkSession, root: str) -> DataFrame:
     """Every raw line typed, numbered, and flagged with its first failing rule."""
-    return ops.coerce_purchase_types(read_table(spark, root, USER_PURCHASE, keep_order=True))
+    return ops.coerce_purchase_types(read_table(spark, root, USER_PURCHASE))
 
 
 def check_purchase_contract(spark: SparkSession, root: str) -> DataFrame:

@@ -108,14 +108,13 @@ def build_warehouse(
     """Write the dimensions and the fact below ``warehouse`` from raw inputs."""
     # the logs are parsed once, materialized, and feed both the dimensions and the current logs
     parsed = checkpointed(log_ops.parse_logs(logs, browser=True).drop("log_date_text"))
-    sizes: dict[str, int] = {}
-    dims = write_dimensions(parsed.where(~F.col("quarantined")), warehouse, sizes)
+    dims = write_dimensions(parsed.where(~F.col("quarantined")), warehouse)
     obs = Observation("fact_inputs")
     current = review_ops.latest_reviews(reviews).observe(
         obs, F.count_if(F.col("user_id").isNull()).alias("without_customer"), F.count(F.lit(1)).alias("reviews")
     )
     spend = purchase_ops.customer_spend(purchase_ops.type_purchases(purchases))
-    fact = ops.build_fact(current, log_ops.latest_parsed(parsed), spend, dims, sizes)
+    fact = ops.build_fact(current, log_ops.latest_parsed(parsed), spend, dims)
     fact_obs = Observation("fact_rows")
     _require_non_null(fact).observe(fact_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
         f"{warehouse}/fact_movie_analytics"

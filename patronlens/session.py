@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and intermediate results."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension or lookup table, in rows, that is ever broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -67,15 +63,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/patronlens/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most ``limit`` rows.
-
-    ``known_rows`` is a count already observed (for example while the table was
-    written); otherwise the check reads at most ``limit + 1`` rows.  Above the bound the
-    join stays a shuffle join, which Spark's adaptive execution may still turn into a
-    broadcast.
-    """
-    n = known_rows if known_rows is not None else df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df

@@ -79,7 +79,7 @@ def write_partitioned(df: DataFrame, path: str, field: str, grain: str = "month"
     """Write ``df`` partitioned on ``field`` truncated to ``grain`` (a date column)."""
     column = column or f"{field}_{grain}"
     part = F.to_date(F.date_trunc(grain, F.col(field)))
-    df.withColumn(column, part).repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    df.withColumn(column, part).hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, cols: list[str], files: int) -> None:

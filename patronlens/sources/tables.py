@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from patronlens.session import fence
 
 # Raw inputs of the project.
 MOVIE_REVIEW = "movie_review"
@@ -20,42 +17,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when its files give fewer splits than that.
-
-    Parsing and tokenizing cost CPU per row; a table stored as one small file would
-    otherwise be parsed by a single task.  Large inputs already split into more
-    partitions than there are cores and are left alone, with no extra shuffle.
-
-    Rows are spread on a seeded random key, so a retried task sees the same rows (the
-    scan before it is deterministic).  A row count observed right after the shuffle
-    keeps later filters on parsed fields after it: Catalyst never moves a filter below
-    observed metrics, which would change what they count.  Column pruning still reaches
-    the scan.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API (Spark Connect) keep the scan as it is
-        return df
-    if splits < cores:
-        return fence(df.repartition(cores, F.rand(seed=17)), "spread")
-    return df
-
-
-def read_table(spark: SparkSession, root: str, name: str, keep_order: bool = False) -> DataFrame:
-    """One raw table; Parquet keeps column pruning and filter pushdown at the scan.
-
-    With ``keep_order`` the rows stay in file order (no spreading), for jobs that number
-    lines by their position.
-    """
-    df = spark.read.parquet(table_path(root, name))
-    return df if keep_order else spread(df)
-
-
-def stop_word_list(spark: SparkSession, root: str, limit: int = 100_000) -> list[str]:
-    """The stop list as configuration: its distinct words, at most ``limit`` of them."""
-    rows = read_table(spark, root, STOP_WORDS).select("word").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"stop list holds more than {limit} words")
-    return [r.word for r in rows]
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One raw table; column pruning and filters reach the Parquet scan."""
+    return spark.read.parquet(table_path(root, name))
+
+
+def stop_word_list(spark: SparkSession, root: str) -> list[str]:
+    """The stop list, which is configuration: its distinct words."""
+    return [r.word for r in read_table(spark, root, STOP_WORDS).select("word").distinct().collect()]

@@ -35,11 +35,13 @@ def test_filters_on_parsed_fields_stay_above_the_fence(spark, small_root):
     assert plan[:fence_at].count("XPathStringEvaluator") == 0
 
 
-def test_large_inputs_are_not_spread(spark, small_root):
-    from patronlens.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    df = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(df) is df
-    single = spark.range(0, 1000, numPartitions=1)
-    assert spread(single).rdd.getNumPartitions() == cores
+def test_range_scan_reads_only_overlapping_months(spark, small_root, tmp_path):
+    import datetime as dt
+
+    from patronlens.plans import tables
+
+    path = str(tmp_path / "months")
+    tables.partition_purchases_by_month(spark, small_root, path)
+    rows = tables.scan_purchase_range(spark, path, dt.datetime(2024, 3, 1), dt.datetime(2024, 6, 1))
+    assert len({f.rsplit("/", 2)[1] for f in rows.inputFiles()}) >= 3
+    assert "2024-05-31" in _plan(rows) and "2024-06-01" not in _plan(rows).split("PartitionFilters")[1].split("PushedFilters")[0]
