@@ -24,15 +24,16 @@ LOG_FIELDS: list[tuple[str, str]] = [
 ]
 # The optional element that the browser dimension reads.
 BROWSER_FIELD: tuple[str, str] = ("browser", "browser")
-LOG_PATH = "/reviewlog/log/"
-
 _CORRUPT = "_corrupt_record"
-# Name of the root element, after an optional declaration and comments.
-_ROOT_NAME = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?s:.*?)-->\s*)*<([A-Za-z_][-\w.:]*)"
-# Name in the last closing tag of the document.
-_LAST_CLOSE = r"</([A-Za-z_][-\w.:]*)\s*>\s*\z"
-# A document that is a single empty-element tag.
-_SELF_CLOSED = r"^\s*(?:<\?xml[^>]*\?>\s*)?<[A-Za-z_][^<>]*/>\s*\z"
+# The element that every document is put into before it is parsed.
+_WRAP = "patronlens-document"
+LOG_PATH = f"/{_WRAP}/reviewlog/log/"
+# An XML declaration, comments and processing instructions (kept as $1) and a DOCTYPE.
+_PROLOG = (
+    r"\A(?:<\?xml\s[^>]*\?>)?"
+    r"((?:\s++|<!--(?s:.*?)-->|<\?(?!xml\s)(?s:.*?)\?>)*+)"
+    r"(?:<!DOCTYPE[^\[>]*(?:\[[^\]]*\]\s*)?>)?"
+)
 
 
 def is_blank_doc(doc: Column) -> Column:
@@ -40,34 +41,26 @@ def is_blank_doc(doc: Column) -> Column:
     return doc.isNull() | (doc == "")
 
 
-def is_well_formed(doc: Column) -> Column:
-    """Whether a non-empty document parses as XML; NULL for a NULL or empty cell.
+def _wrapped(doc: Column) -> Column:
+    """The document without declaration and DOCTYPE, as the content of one outer element."""
+    return F.concat(F.lit(f"<{_WRAP}>"), F.regexp_replace(doc, _PROLOG, "$1"), F.lit(f"</{_WRAP}>"))
 
-    Spark's XML reader flags truncated and badly nested documents; the closing-tag check
-    adds what that reader does not look at, text after the root element.
-    """
-    parsed = F.from_xml(doc, f"{_CORRUPT} STRING", {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return well_formed_from(doc, parsed[_CORRUPT])
 
+def is_well_formed(doc: Column) -> Column:
+    """Whether a non-empty document is well-formed XML; NULL for a NULL or empty cell.
 
-def well_formed_from(doc: Column, corrupt_record: Column) -> Column:
-    """Well-formedness from the corrupt-record field of an XML parse of ``doc``."""
-    root = F.regexp_extract(doc, _ROOT_NAME, 1)
-    closes_root = (root != "") & (F.regexp_extract(doc, _LAST_CLOSE, 1) == root)
+    The document is parsed inside an outer element, where a second root element and text
+    beside the root show as further content instead of being skipped.  Entities that a
+    DOCTYPE declares are not expanded: a document that uses one counts as malformed.
+    """
+    schema = f"_VALUE STRING, xs_any ARRAY<STRING>, {_CORRUPT} STRING"
+    parsed = F.from_xml(_wrapped(doc), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    one_root = F.coalesce(F.size(parsed["xs_any"]) == 1, F.lit(False)) & parsed["_VALUE"].isNull()
     return F.when(is_blank_doc(doc), F.lit(None).cast("boolean")).otherwise(
-        corrupt_record.isNull() & (closes_root | doc.rlike(_SELF_CLOSED))
+        parsed[_CORRUPT].isNull() & one_root & ~F.contains(doc, F.lit(_WRAP))
     )
 
 
-def xpath_field(doc: Column, element: str, well_formed: Column) -> Column:
-    """String value of the first ``/reviewlog/log/<element>``; '' when absent.
-
-    NULL for a NULL or empty cell and for a document that is not well formed, which is
-    never handed to the XPath evaluator.
-    """
-    return F.when(well_formed, F.xpath_string(doc, F.lit(LOG_PATH + element)))
-
-
 # U+0001 cannot occur in an XML 1.0 document, so it safely joins several field values.
 _JOIN = "\u0001"
 
@@ -76,12 +69,12 @@ def xpath_fields(doc: Column, elements: list[str], well_formed: Column) -> list[
     """String values of several ``/reviewlog/log/<element>`` paths from one XPath evaluation.
 
     ``concat`` of the paths takes each path's first match, as ``xpath_string`` does, so
-    the document is parsed once per row instead of once per field.
+    the document is parsed once per row instead of once per field.  A missing element
+    reads as ''.  NULL for a NULL or empty cell and for a document that is not well
+    formed, which is never handed to the XPath evaluator.
     """
-    if len(elements) == 1:
-        return [xpath_field(doc, elements[0], well_formed)]
-    expr = "concat(" + ", '\u0001', ".join(LOG_PATH + e for e in elements) + ")"
-    joined = F.split(F.xpath_string(doc, F.lit(expr)), _JOIN, -1)
+    expr = "concat('', " + f", '{_JOIN}', ".join(LOG_PATH + e for e in elements) + ")"
+    joined = F.split(F.xpath_string(_wrapped(doc), F.lit(expr)), _JOIN, -1)
     return [F.when(well_formed, joined[i]) for i in range(len(elements))]
 
 

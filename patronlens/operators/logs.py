@@ -13,7 +13,6 @@ from patronlens.functions.xml import (
     is_blank_doc,
     is_well_formed,
     lenient_fields,
-    well_formed_from,
     xpath_fields,
 )
 
@@ -115,13 +114,13 @@ def latest_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def lenient_logs(raw: DataFrame) -> DataFrame:
-    """Flatten logs with one XML parse per row; missing elements NULL, text trimmed.
+    """Flatten logs without XPath; missing elements NULL, text trimmed.
 
     NULL, empty and malformed documents give NULL fields and ``corrupt`` true.
     """
     fields = list(LOG_FIELDS) + [BROWSER_FIELD]
     parsed = raw.select("id_review", "log", lenient_fields(F.col("log"), fields).alias("_x"))
-    wf = F.coalesce(well_formed_from(F.col("log"), F.col("_x._corrupt_record")), F.lit(False))
+    wf = F.coalesce(is_well_formed(F.col("log")), F.lit(False))
     parsed = parsed.withColumn("_ok", wf)
     cols = {name: F.when(F.col("_ok"), F.col(f"_x.log.{element}")) for name, element in fields}
     parsed = fence(parsed, "lenient_logs")

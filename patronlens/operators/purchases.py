@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,9 +41,8 @@ def type_purchases(raw: DataFrame) -> DataFrame:
 
 def coerce_purchase_types(raw: DataFrame) -> DataFrame:
     """Each raw line typed, with its 1-based position and the first failing rule."""
-    typed = raw.select(*typed_columns(), line_error().alias("error"))
-    numbered = file_positions(typed, "line_no")
-    return numbered.select(F.col("line_no").cast("bigint").alias("line_no"), *PURCHASE_COLUMNS, "error")
+    numbered = file_positions(raw, "line_no")
+    return numbered.select(F.col("line_no").cast("bigint").alias("line_no"), *typed_columns(), line_error().alias("error"))
 
 
 def check_purchase_contract(raw: DataFrame) -> DataFrame:
@@ -258,36 +256,23 @@ def stock_description_conflicts(raw: DataFrame) -> DataFrame:
 def frequent_product_pairs(typed: DataFrame, min_invoices: int = MIN_PAIR_INVOICES) -> DataFrame:
     """Pairs of products on at least ``min_invoices`` baskets, with supports and confidence.
 
-    Baskets are the distinct product codes of each purchase invoice (positive quantities),
-    so a basket is bounded by the product catalog.  Co-occurrence is counted with Spark
-    ML's parallel FP-growth: each basket is sent once per item group as a prefix and
-    every group mines its own conditional FP-tree, so no basket is expanded into all of
-    its pairs.  The support threshold is exact: FP-growth keeps itemsets seen in at least
-    ceil(support x baskets) baskets, and the support is set half a basket below the
-    threshold.
+    Baskets are the distinct product codes of each purchase invoice (positive quantities).
+    Codes below the threshold cannot be part of a pair and go first.  Each remaining code
+    meets the later codes of its own invoice only, and the pairs are counted inside the
+    joining tasks before they are shuffled.
     """
-    min_invoices = max(min_invoices, 1)
     lines = typed.where(~is_cancellation(F.col("invoice_no")) & (F.col("quantity") > 0) & F.col("stock_code").isNotNull())
-    baskets = lines.groupBy("invoice_no").agg(F.collect_set("stock_code").alias("items"))
-    n = baskets.count()
-    if n == 0 or n < min_invoices:
-        return typed.sparkSession.createDataFrame(
-            [], "code_a STRING, code_b STRING, invoices BIGINT, support_a BIGINT, support_b BIGINT, confidence DOUBLE"
-        )
-    parts = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    model = FPGrowth(itemsCol="items", minSupport=(min_invoices - 0.5) / n, minConfidence=1.0, numPartitions=parts).fit(baskets)
-    # the itemsets are read twice below; materialized once, the mining runs once
-    sets = checkpointed(model.freqItemsets)
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("code"), F.col("freq").alias("support"))
-    pairs = sets.where(F.size("items") == 2).select(
-        F.least(F.col("items")[0], F.col("items")[1]).alias("code_a"),
-        F.greatest(F.col("items")[0], F.col("items")[1]).alias("code_b"),
-        F.col("freq").alias("invoices"),
+    # read three times below; materialized once, the raw lines are typed once
+    items = checkpointed(lines.select("invoice_no", "stock_code").distinct())
+    support = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_invoices)
+    frequent = items.join(support, "stock_code")
+    first = frequent.select("invoice_no", F.col("stock_code").alias("code_a"), F.col("support").alias("support_a"))
+    later = frequent.select("invoice_no", F.col("stock_code").alias("code_b"), F.col("support").alias("support_b"))
+    pairs = first.join(later, "invoice_no").where(F.col("code_a") < F.col("code_b"))
+    counted = pairs.groupBy("code_a", "code_b", "support_a", "support_b").agg(F.count(F.lit(1)).alias("invoices"))
+    return counted.where(F.col("invoices") >= min_invoices).select(
+        "code_a", "code_b", "invoices", "support_a", "support_b", (F.col("invoices") / F.col("support_a")).alias("confidence")
     )
-    sa = singles.select(F.col("code").alias("code_a"), F.col("support").alias("support_a"))
-    sb = singles.select(F.col("code").alias("code_b"), F.col("support").alias("support_b"))
-    out = pairs.join(sa, "code_a").join(sb, "code_b")
-    return out.select("code_a", "code_b", "invoices", "support_a", "support_b", (F.col("invoices") / F.col("support_a")).alias("confidence"))
 
 
 def hourly_purchase_profile(invoices: DataFrame) -> DataFrame:

@@ -39,13 +39,10 @@ def _with_local_index(df: DataFrame) -> DataFrame:
     )
 
 
-def _attach_offsets(indexed: DataFrame, name: str, total: str | None, counted: DataFrame | None = None) -> DataFrame:
-    # rows after a shuffle are materialized once so that counts and rows see the same
-    # layout; a plain file scan has a fixed layout and is counted by a second scan instead
-    if counted is None:
-        indexed = checkpointed(indexed)
-        counted = indexed
-    counts = counted.groupBy(_PID).agg((F.max(_LOCAL) + 1).alias(_COUNT))
+def _attach_offsets(indexed: DataFrame, name: str, total: str | None) -> DataFrame:
+    # materialized once, so that counts and rows see the same layout
+    indexed = checkpointed(indexed)
+    counts = indexed.groupBy(_PID).agg((F.max(_LOCAL) + 1).alias(_COUNT))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         _PID,
@@ -76,13 +73,20 @@ def global_positions(
 
 
 def file_positions(df: DataFrame, name: str = "line_no") -> DataFrame:
-    """Add the 1-based position of each row in the order the scan reads it.
+    """Add the 1-based position of each row in the table: files by path, then row order.
 
-    ``df`` must be a file scan with row-wise projections only, so that its partitions
-    are the file splits; for a single file this is the file's row order, since its
-    splits are read in order.  Partition sizes come from a scan that reads no columns.
+    ``df`` must be a file scan with row-wise projections only.  Spark packs file splits
+    into tasks by size, so positions come from the file and row that the scan reports; the
+    rows per file come from a scan that reads no columns.
     """
-    return _attach_offsets(_with_local_index(df), name, None, counted=_with_local_index(df.select()))
+    path = F.col("_metadata.file_path")
+    counts = df.select(path.alias("_file")).groupBy("_file").agg(F.count(F.lit(1)).alias(_COUNT))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+    rows = df.select("*", path.alias("_file"), F.col("_metadata.row_index").alias(_LOCAL))
+    # one row per file
+    out = rows.join(F.broadcast(offsets), "_file").withColumn(name, F.col(_OFFSET) + F.col(_LOCAL) + 1)
+    return out.drop("_file", _LOCAL, _OFFSET)
 
 
 def value_keys(values: DataFrame, value_col: str, key_col: str, partitions: int | None = None) -> DataFrame:

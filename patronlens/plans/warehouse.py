@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from patronlens.functions.purchases import customer_number
 from patronlens.operators import logs as log_ops
 from patronlens.operators import purchases as purchase_ops
 from patronlens.operators import reviews as review_ops
@@ -177,22 +178,17 @@ def refresh_fact(
 ) -> DataFrame:
     """Fold one run date's newly landed reviews and logs into an existing fact.
 
-    Only customers touched by that day's reviews, or by reviews whose log landed that
-    day, are recomputed from the current inputs; every other fact row is carried over.
-    Dimensions keep their keys and gain keys for new values.  The refreshed dimensions
-    and fact are written below ``target``.
+    Touched customers are the owners of any version of a review that came, or whose log
+    came, that day: a review that moves to another customer changes both.  They are
+    recomputed from their own reviews, logs and purchases; every other fact row is
+    carried over.  Dimensions keep their keys and gain keys for the day's new values.
+    The refreshed dimensions and fact are written below ``target``.
     """
-    day_reviews = _landed_on(reviews, run_date).select(F.col("id_review"))
-    day_logs = _landed_on(logs, run_date).select(F.col("id_review"))
-    touched_ids = day_reviews.unionByName(day_logs).distinct()
-    current = review_ops.latest_reviews(reviews)
-    touched = (
-        current.join(touched_ids.withColumnRenamed("id_review", "review_id"), "review_id")
-        .where(F.col("user_id").isNotNull())
-        .select(F.col("user_id").alias("id_customer"))
-        .distinct()
-    )
-    parsed = log_ops.parse_logs(logs, browser=True).where(~F.col("quarantined"))
+    day_logs = _landed_on(logs, run_date)
+    day_ids = _landed_on(reviews, run_date).select("id_review").unionByName(day_logs.select("id_review")).distinct()
+    owners = reviews.join(day_ids, "id_review", "left_semi").where(F.col("cid").isNotNull())
+    touched = checkpointed(owners.select(F.col("cid").alias("id_customer")).distinct())
+    parsed = checkpointed(log_ops.parse_logs(day_logs, browser=True).where(~F.col("quarantined")).drop("log", "log_date_text"))
     dims = {}
     for name, key, attr in ops.VALUE_DIMENSIONS:
         old = spark.read.schema(DIM_DDL[name]).parquet(f"{warehouse}/{name}")
@@ -201,9 +197,15 @@ def refresh_fact(
     old_dates = spark.read.schema(DIM_DDL["dim_date"]).parquet(f"{warehouse}/dim_date")
     new_dates = ops.build_dim_date(parsed).join(old_dates.select("id_date"), "id_date", "left_anti")
     old_dates.unionByName(new_dates).write.mode("overwrite").parquet(f"{target}/dim_date")
-    mine = current.join(touched.withColumnRenamed("id_customer", "user_id"), "user_id")
-    spend = purchase_ops.customer_spend(purchase_ops.type_purchases(purchases)).join(touched, "id_customer")
-    fresh = ops.build_fact(mine, log_ops.latest_logs(logs), spend, dims)
+    # every version of each review that a touched customer ever owned, so that the newest one decides
+    theirs = reviews.join(touched, reviews["cid"] == touched["id_customer"], "left_semi").select("id_review").distinct()
+    versions = reviews.join(theirs, "id_review", "left_semi")
+    current = review_ops.latest_reviews(versions)
+    mine = current.join(touched, current["user_id"] == touched["id_customer"], "left_semi")
+    number = customer_number(purchases["customer_id"])
+    bought = purchases.join(touched, number == touched["id_customer"], "left_semi")
+    spend = purchase_ops.customer_spend(purchase_ops.type_purchases(bought))
+    fresh = ops.build_fact(mine, log_ops.latest_logs(logs.join(theirs, "id_review", "left_semi")), spend, dims)
     kept = read_fact(spark, warehouse).join(touched, "id_customer", "left_anti")
     _require_non_null(kept.unionByName(fresh)).write.mode("overwrite").parquet(f"{target}/fact_movie_analytics")
     return read_fact(spark, target)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from patronlens.operators import purchases as purchase_ops
 from patronlens.plans import learning, warehouse
 from patronlens.plans.purchases import customer_spend
-from patronlens.session import fresh_dir
+from patronlens.session import checkpointed, fresh_dir
 from patronlens.sources.tables import read_table
+from patronlens.streaming import ingest
 
 
 def test_segments_cover_every_customer_once(spark, small_root):
     seg = learning.customer_segments(spark, small_root)
     customers = customer_spend(spark, small_root).select("id_customer")
     assert seg.count() == seg.select("id_customer").distinct().count()
-    assert seg.join(customers, "id_customer", "left_anti").count() == 0 or seg.count() >= customers.count()
+    assert customers.join(seg, "id_customer", "left_anti").count() == 0
     assert set(r.segment for r in seg.select("segment").distinct().collect()) <= set(range(learning.SEGMENTS))
 
 
@@ -24,22 +28,46 @@ def test_recommendations_are_ranked_per_customer(spark, small_root):
     assert per.where((F.col("n") > learning.RECOMMENDATIONS) | (F.col("top") != F.col("n")) | (F.col("codes") != F.col("n"))).count() == 0
 
 
-def test_refresh_matches_rebuild_in_measures(spark, odd_root):
+def test_refresh_equals_rebuild_when_a_review_moves(spark, odd_root):
     reviews = read_table(spark, odd_root, "movie_review")
     logs = read_table(spark, odd_root, "log_reviews")
     purchases = read_table(spark, odd_root, "user_purchase")
     last = reviews.agg(F.max(F.to_date("landed_at"))).first()[0]
+    newest = reviews.agg(F.max("landed_at")).first()[0]
+    # one earlier review comes again on the last day under another customer's number
+    moved = reviews.where((F.to_date("landed_at") < last) & F.col("cid").isNotNull()).orderBy("id_review").limit(1)
+    other = reviews.where(F.col("cid").isNotNull()).agg(F.max("cid")).first()[0]
+    moved = moved.withColumn("cid", F.lit(other)).withColumn("landed_at", F.lit(newest)).withColumn("source_file", F.lit("zz"))
+    reviews = checkpointed(reviews.unionByName(moved))
     before = fresh_dir(spark, "fact_before")
     warehouse.build_warehouse(reviews.where(F.to_date("landed_at") < last), logs.where(F.to_date("landed_at") < last), purchases, before)
     after = fresh_dir(spark, "fact_after")
-    refreshed = warehouse.refresh_fact(spark, before, reviews, logs, purchases, last, after)
-    rebuilt_root = fresh_dir(spark, "fact_rebuilt")
-    warehouse.build_warehouse(reviews, logs, purchases, rebuilt_root)
-    rebuilt = warehouse.read_fact(spark, rebuilt_root)
+    warehouse.refresh_fact(spark, before, reviews, logs.where(F.to_date("landed_at") <= last), purchases, last, after)
+    rebuilt = fresh_dir(spark, "fact_rebuilt")
+    warehouse.build_warehouse(reviews, logs.where(F.to_date("landed_at") <= last), purchases, rebuilt)
+
+    def rows(root):
+        # keys differ between the two, so the whole fact is compared by attribute values
+        fact = warehouse.read_fact(spark, root)
+        for name in ("location", "os", "browser"):
+            fact = fact.join(spark.read.parquet(f"{root}/dim_{name}"), f"id_{name}").drop(f"id_{name}")
+        return sorted(map(str, fact.select(sorted(fact.columns)).collect()))
+
+    assert rows(after) == rows(rebuilt)
+
+
+def test_product_pairs_of_large_equal_baskets(spark):
+    codes = spark.range(200).select(F.format_string("P%03d", "id").alias("stock_code"))
+    lines = spark.range(20).select(F.concat(F.lit("5"), F.col("id")).alias("invoice_no")).crossJoin(codes)
+    pairs = purchase_ops.frequent_product_pairs(lines.withColumn("quantity", F.lit(1)), 20)
+    assert pairs.count() == 200 * 199 // 2
+    assert pairs.where("invoices <> 20 OR support_a <> 20 OR support_b <> 20 OR confidence <> 1 OR code_a >= code_b").count() == 0
 
-    def totals(fact):
-        return sorted(map(tuple, fact.groupBy("id_customer").agg(F.sum("review_count"), F.sum("review_score"), F.max("amount_spent")).collect()))
 
-    touched = reviews.where(F.to_date("landed_at") == last).select(F.col("cid").alias("id_customer")).distinct()
-    assert totals(refreshed.join(touched, "id_customer")) == totals(rebuilt.join(touched, "id_customer"))
-    assert refreshed.agg(F.count_if(F.col("id_customer").isNull())).first()[0] == 0
+def test_late_logs_are_counted_apart(spark):
+    day = dt.date(2024, 3, 1)
+    rows = [(1, day, "A", dt.datetime(2024, 3, 2)), (2, day, "A", dt.datetime(2024, 4, 2)),
+            (3, dt.date(2099, 1, 1), "A", dt.datetime(2024, 3, 2)), (4, None, "", dt.datetime(2024, 3, 2))]
+    logs = spark.createDataFrame(rows, "log_id bigint, log_date date, device string, landed_at timestamp_ntz")
+    got = {(r.log_date, r.device, r.reviews, r.late_reviews, r.closed) for r in ingest.device_counts(logs).collect()}
+    assert got == {(day, "A", 1, 1, True), (dt.date(2099, 1, 1), "A", 1, 0, False), (None, None, 1, 0, False)}

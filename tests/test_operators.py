@@ -143,6 +143,20 @@ def test_file_positions_follow_file_order_across_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_file_positions_over_files_of_different_sizes(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from patronlens.operators.ranking import file_positions
+
+    start = 1
+    for name, n in (("a", 10), ("b", 3000), ("c", 500)):
+        pq.write_table(pa.table({"pos": list(range(start, start + n))}), tmp_path / f"{name}.parquet")
+        start += n
+    numbered = file_positions(spark.read.parquet(str(tmp_path)))
+    assert numbered.where(F.col("line_no") == F.col("pos")).count() == start - 1
+
+
 def test_clustered_files_are_sorted_and_ranges_touch_only_at_ends(spark, odd_root):
     path = fresh_dir(spark, "clustered")
     tables.cluster_by_customer(tables.typed_purchase_rows(spark, odd_root), path, files=6)
@@ -159,16 +173,17 @@ def test_clustered_files_are_sorted_and_ranges_touch_only_at_ends(spark, odd_roo
         assert hi <= lo
 
 
-def test_expiry_drops_old_partitions_from_the_table(spark, small_root):
-    path = fresh_dir(spark, "logs_by_date")
-    tables.stage_logs_by_date(read_table(spark, small_root, "log_reviews"), path)
-    tables.register_partitioned(spark, "expiry_test_logs", path, tables.STAGED_LOG_DDL, "log_date")
-    listing = tables.expire_log_partitions(spark, "expiry_test_logs", dt.date(2024, 9, 1), 90).collect()
+def test_expiry_drops_old_partitions_and_their_files(spark, small_root):
+    spark.sql(f"CREATE DATABASE expiry_test LOCATION '{fresh_dir(spark, 'expiry_test')}'")
+    name = "expiry_test.staged_logs"
+    tables.stage_logs_by_date(read_table(spark, small_root, "log_reviews"), name)
+    listing = tables.expire_log_partitions(spark, name, dt.date(2024, 9, 1), 90).collect()
+    spark.sql(f"MSCK REPAIR TABLE {name}")  # brings back whatever files were left
     kept = sum(r.rows for r in listing if not r.expired)
     assert any(r.expired for r in listing)
-    assert spark.table("expiry_test_logs").count() == kept
+    assert spark.table(name).count() == kept
     cutoff = dt.date(2024, 9, 1) - dt.timedelta(days=90)
-    assert spark.table("expiry_test_logs").where(F.col("log_date") < F.lit(cutoff)).count() == 0
+    assert spark.table(name).where(F.col("log_date") < F.lit(cutoff)).count() == 0
     assert all(r.expired == (r.log_date is not None and r.log_date < cutoff) for r in listing)
 
 

@@ -69,6 +69,35 @@ LOG_CASES = [
     ("", False),
     (None, False),
 ]
+GOOD_LOG = "<reviewlog><log><device>A</device></log></reviewlog>"
+# Deliberately odd documents, made up for the test, and whether they are malformed.
+DOCUMENT_CASES = [
+    (GOOD_LOG + "<!-- end -->", False),
+    ("<?note x?>" + GOOD_LOG, False),
+    ("<!DOCTYPE reviewlog>" + GOOD_LOG, False),
+    ("<?xml version='1.0'?>\n<!-- a --><!DOCTYPE reviewlog SYSTEM 'none.dtd'>\n" + GOOD_LOG, False),
+    (" " * 20_000 + GOOD_LOG, False),
+    (GOOD_LOG + GOOD_LOG, True),
+    (GOOD_LOG + "<other/>", True),
+    ("stray" + GOOD_LOG, True),
+    (GOOD_LOG[:-4], True),
+    (" <?xml version='1.0'?>" + GOOD_LOG, True),
+    ("<!-- only -->", True),
+    ("</patronlens-document>" + GOOD_LOG, True),
+    (GOOD_LOG + "</patronlens-document><", True),
+    (GOOD_LOG.replace("A", "&unknown;"), True),
+]
+
+
+def test_odd_documents_never_stop_a_job(spark):
+    raw = spark.createDataFrame([(i, d, "f", dt.datetime(2024, 1, 1)) for i, (d, _) in enumerate(DOCUMENT_CASES)],
+                                "id_review bigint, log string, source_file string, landed_at timestamp_ntz")
+    strict = {r.id_review: (r.quarantined, r.device) for r in log_ops.parse_logs(raw).collect()}
+    lenient = {r.log_id: (r.corrupt, r.device) for r in log_ops.lenient_logs(raw).collect()}
+    want = {i: (bad, None if bad else "A") for i, (_, bad) in enumerate(DOCUMENT_CASES)}
+    assert strict == want
+    assert lenient == want
+    assert {r.log_id for r in log_ops.latest_logs(raw).collect()} == {i for i, (bad, _) in want.items() if not bad}
 
 
 def test_strict_log_fields(spark):
