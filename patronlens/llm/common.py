@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronlens.session import fresh_dir
 
+#: Members of a bucket with which each other one is compared at a time.
+PIVOTS = 16
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One corpus table below a tables folder."""
@@ -83,19 +86,26 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], l
     array of further MinHash registers of the node; ``verify`` keeps the true ones of
     candidate pairs (``a``, ``b``), where ``a`` is the larger node.
 
-    All members of a bucket are compared with its smallest one.  Those that differ from it
-    are dealt over finer buckets, by one more register, and go on until none is left.  So a
-    large group of copies costs one comparison each, a large bucket of different nodes
-    falls apart quickly, and no bucket is expanded into pairs.
+    All members of a bucket are compared with its smallest one, and those that differ from
+    it with the next ``PIVOTS`` smallest ones, which settles every small bucket.  What is
+    left of a large one is dealt over finer buckets, by one more register, and goes on until
+    none is left.  So a large group of copies costs one comparison each, a large bucket of
+    different nodes falls apart quickly, and no bucket is expanded into pairs.
     """
-    links, register, todo = None, 0, members
+    links, step, todo = None, 0, members
+    order = Window.partitionBy("bucket").orderBy("node")
     while not todo.isEmpty():
-        first = todo.groupBy("bucket").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-        tried = materialized(todo.join(first, "bucket").where("node <> b"), label)
+        pivots = PIVOTS if step else 1
+        first = todo.select("bucket", F.col("node").alias("b"), F.row_number().over(order).alias("place")).where(F.col("place") <= pivots)
+        tried = materialized(todo.select("bucket", "node").join(first.drop("place"), "bucket").where("node > b"), label)
         near = materialized(verify(tried.select(F.col("node").alias("a"), "b").distinct()), label)
         links = near if links is None else links.unionByName(near)
-        finer = F.xxhash64("bucket", F.get("more", F.lit(register)))  # without a register left: the same members
-        rest = tried.join(near.withColumnRenamed("a", "node"), ["node", "b"], "left_anti")
+        linked = near.select(F.col("a").alias("node"), "b", F.lit(1).alias("linked"))
+        # a pivot was compared with fewer than all pivots, and is done
+        apart = tried.join(linked, ["node", "b"], "left").groupBy("bucket", "node").agg(F.count("*").alias("n"), F.count("linked").alias("linked"))
+        rest = todo.join(apart.where((F.col("n") == pivots) & (F.col("linked") == 0)).select("bucket", "node"), ["bucket", "node"])
+        # without a register left: the same members
+        finer = F.xxhash64("bucket", F.get("more", F.lit(step - 1))) if step else F.col("bucket")
         todo = materialized(rest.select(finer.alias("bucket"), "node", "more"), label)
-        register += 1
+        step += 1
     return links if links is not None else members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
