@@ -48,8 +48,13 @@ HIDDEN = "__surrogates_drawn_again__"
 
 
 def entities(text: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, canonical value) of the personal data in ``text``, in order."""
+    """(start, end, kind, canonical value) of the personal data in ``text``, in order.
+
+    A name counts as one after a title; once known, it does wherever the text has it as a
+    whole word, as written there or in capitals.  Single letters count after a title only.
+    """
     found = []
+    known: dict[str, tuple[str, str]] = {}
     if "@" in text:
         found += [(*m.span(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
     for m in NUMBERS.finditer(text):
@@ -64,9 +69,15 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
         words = words[: next((i for i, w in enumerate(words) if not w[0].isupper()), len(words))]
         gender, at = "m" if m["title"] in MALE else "f", m.start("name")
         for i, w in enumerate(words):  # a family name alone is the same person's
-            last = i == len(words) - 1
-            found.append((at, at + len(w), "family" if last else f"given_{gender}", w))
+            name = "family" if i == len(words) - 1 else f"given_{gender}", w.title()
+            found.append((at, at + len(w), *name))
+            if len(w) > 1:
+                for form in (w, w.title(), w.upper()):
+                    known.setdefault(form, name)
             at += len(w) + 1
+    if known:
+        forms = "|".join(map(re.escape, sorted(known, key=len, reverse=True)))
+        found += [(*m.span(), *known[m[0]]) for m in re.finditer(rf"\b(?:{forms})\b", text)]
     found.sort(key=lambda e: (e[0], -e[1]))
     out: list[tuple[int, int, str, str]] = []
     for e in found:
@@ -124,7 +135,7 @@ class Surrogates:
         if kind in ("phone", "card", "id"):
             digits = iter(surrogate)
             return "".join(next(digits) if c.isdigit() else c for c in mention)
-        return surrogate.upper() if mention.isupper() and kind in ("email", "family") else surrogate
+        return surrogate.upper() if mention.isupper() and len(mention) > 1 and kind.startswith(("email", "family", "given")) else surrogate
 
     def replace(self, text: str, again: dict[tuple[str, str], int]) -> tuple[str, int]:
         """``text`` with surrogates, and their number; ``again``: attempts other than 0."""
