@@ -34,14 +34,16 @@ SECRET = re.compile(
 MALE = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "г-н")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "г-жа")
 NAME = re.compile(rf"\b(?P<title>{'|'.join(MALE + FEMALE)})\.? (?P<name>[^\W\d_]+(?:-[^\W\d_]+)?(?: [^\W\d_]+(?:-[^\W\d_]+)?)?)")
-#: Given names by script and gender, and syllables of family names by script.
+#: Given names by script and gender, syllables of further names by script, and the ends that
+#: keep further given names of men and women apart.
 GIVEN = {
     "latin": {"m": ("Adam", "Daniel", "Leo", "Martin", "Oscar", "Simon"), "f": ("Anna", "Clara", "Emma", "Laura", "Nina", "Sofia")},
     "cyrillic": {"m": ("Антон", "Борис", "Иван", "Олег"), "f": ("Анна", "Вера", "Ирина", "Ольга")},
 }
 SYLLABLES = {"latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "so", "tu", "ve"), "cyrillic": ("ба", "де", "ви", "го", "ка", "ле", "ми", "но", "ра", "со")}
+ENDS = {"latin": {"m": "n", "f": "na"}, "cyrillic": {"m": "н", "f": "на"}}
 
-#: Draws after which entities share a surrogate: their format has too few values.
+#: Draws after which surrogates grow longer: the format of the entity has too few free values.
 ATTEMPTS = 8
 
 HIDDEN = "__surrogates_drawn_again__"
@@ -107,17 +109,20 @@ class Surrogates:
     def draw(self, kind: str, value: str, attempt: int = 0) -> str:
         """The surrogate of a canonical value, canonical too."""
         draw = self._numbers(kind, value, attempt)
+        longer = max(0, attempt - ATTEMPTS + 1)
         if kind == "email":
             local, _, domain = value.partition("@")
             host = self._reshape("xxxxxx", self._numbers("domain", domain))
-            return f"{self._reshape(local, draw)}@{host}.example"
+            return f"{self._reshape(local + 'x' * longer, draw)}@{host}.example"
+        if kind == "ip" and longer:  # an address of the IPv6 range for documentation
+            return ":".join(["2001", "db8", *(f"{256 * next(draw) + next(draw):x}" for _ in range(6))])
         if kind == "ip":
             return ".".join(["10", *(str(next(draw)) for _ in range(3))])
         if kind == "phone":
             head = 1 if len(value) > 10 else 0  # the country's first digit stays
-            return value[:head] + self._reshape(value[head:], draw)
+            return value[:head] + self._reshape(value[head:] + "0" * longer, draw)
         if kind == "card":
-            body = value[0] + self._reshape(value[1:-1], draw)
+            body = value[0] + self._reshape(value[1:-1] + "0" * longer, draw)
             digits = [int(d) * (1 + (i % 2 == 0)) for i, d in enumerate(reversed(body))]
             return body + str(-sum(d - 9 * (d > 9) for d in digits) % 10)
         if kind == "family" or kind.startswith("given"):
@@ -125,16 +130,18 @@ class Surrogates:
             if kind != "family" and attempt == 0:
                 names = GIVEN[script][kind[-1]]
                 return names[next(draw) % len(names)]
-            return "".join(SYLLABLES[script][next(draw) % len(SYLLABLES[script])] for _ in range(4 + attempt % 3)).capitalize()
+            end = "" if kind == "family" else ENDS[script][kind[-1]]
+            return "".join(SYLLABLES[script][next(draw) % len(SYLLABLES[script])] for _ in range(4 + attempt)).capitalize() + end
         keep = 4 if value[:4] in ("AKIA", "ASIA", "ghp_", "gho_", "xoxb") else 0
-        return value[:keep] + self._reshape(value[keep:], draw)
+        return value[:keep] + self._reshape(value[keep:] + ("0" if kind == "id" else "x") * longer, draw)
 
     @staticmethod
     def render(mention: str, kind: str, surrogate: str) -> str:
-        """The surrogate in the format of the mention: its punctuation and capitals."""
+        """The surrogate in the format of the mention: its punctuation and capitals.  Further
+        digits of a longer surrogate follow at the end."""
         if kind in ("phone", "card", "id"):
             digits = iter(surrogate)
-            return "".join(next(digits) if c.isdigit() else c for c in mention)
+            return "".join([next(digits) if c.isdigit() else c for c in mention] + [*digits])
         return surrogate.upper() if mention.isupper() and len(mention) > 1 and kind.startswith(("email", "family", "given")) else surrogate
 
     def replace(self, text: str, again: dict[tuple[str, str], int]) -> tuple[str, int]:
@@ -149,19 +156,20 @@ class Surrogates:
 def drawn_again(mentions: DataFrame, surrogates: Surrogates) -> DataFrame:
     """Entities whose first surrogate is taken, with the attempt that is free.
 
-    ``mentions`` has ``kind``, ``value`` and ``surrogate``.  Given names may be shared.  Of
-    entities with one surrogate the smallest value keeps it.
+    ``mentions`` has ``kind``, ``value`` and ``surrogate``.  Of entities with one surrogate
+    the smallest value keeps it.  Given names differ as family names do, so people who share
+    one of the two keep different full names.
     """
     draw = F.udf(surrogates.draw, "string")  # for the few entities that collide
-    known = mentions.where("kind not like 'given%'").select("kind", "value", "surrogate").distinct()
+    known = mentions.select("kind", "value", "surrogate").distinct()
     current = materialized(known.withColumn("attempt", F.lit(0)), "surrogates")
     real = current.select("kind", F.col("value").alias("surrogate"))
     while True:
         owners = current.groupBy("kind", "surrogate").agg(F.min("value").alias("owner"), F.count("*").alias("n"))
         shared = current.join(owners.where("n > 1"), ["kind", "surrogate"]).where("value <> owner")
         taken = current.join(real, ["kind", "surrogate"], "left_semi")
-        losers = shared.select("kind", "value", "attempt").union(taken.select("kind", "value", "attempt")).where(F.col("attempt") < ATTEMPTS)
-        losers = materialized(losers.select("kind", "value").distinct(), "surrogates")
+        losers = shared.select("kind", "value").union(taken.select("kind", "value"))
+        losers = materialized(losers.distinct(), "surrogates")
         if losers.isEmpty():
             return current.where("attempt > 0").select("kind", "value", "attempt")
         moved = current.join(losers, ["kind", "value"], "left_semi").withColumn("attempt", F.col("attempt") + 1)
