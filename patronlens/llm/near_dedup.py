@@ -5,7 +5,8 @@ doubling width; every (shingle, strip) runs a Poisson process whose points have
 register and a weight.  A register keeps the earliest point whose weight the document
 covers, so two documents agree in a register with the probability of their weighted
 Jaccard similarity.  Registers are banded into buckets, and every link is verified on the
-whole multisets.
+whole multisets.  No pair that shares a bucket is lost: members that the comparison with one
+of them leaves unconnected are compared with all others, in blocks.
 """
 
 from __future__ import annotations
@@ -17,18 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.common import components, link_buckets, materialized
+from patronlens.llm.common import components, materialized
 from patronlens.llm.shingles import mix, shingles, word_hashes
 
 #: Bands and registers of a band: a pair of similarity 0.8 meets with a chance of 0.998.
 BANDS, ROWS = 21, 6
-#: Further registers, which part large buckets of different texts.
-MORE = 8
+#: Members of a bucket that are compared with as many others at a time, and shared items
+#: counted at a time.
+BLOCK, COLUMNS = 512, 4096
 SIMILARITY = 0.8
 GOLDEN = 0x9E3779B97F4A7C15
 
 
-def signatures(sets: list[np.ndarray], registers: int = BANDS * ROWS + MORE) -> np.ndarray:
+def signatures(sets: list[np.ndarray], registers: int = BANDS * ROWS) -> np.ndarray:
     """Weighted MinHash registers of multisets, one row each; empty sets get infinities."""
     sig = np.full((len(sets), registers), np.inf)
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -76,8 +78,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(0, len(whole), 512):
             batch = whole.slice(k, 512)
             sets = _sets(batch.column(1).to_pylist())
-            registers = signatures(sets).view(np.uint64)
-            sig = registers[:, MORE:].reshape(len(sets), BANDS, ROWS)
+            sig = signatures(sets).view(np.uint64).reshape(len(sets), BANDS, ROWS)
             band = np.arange(BANDS, dtype=np.uint64) * np.uint64(1_000_003)
             key = np.broadcast_to(band, (len(sets), BANDS))
             for r in range(ROWS):
@@ -85,9 +86,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # the sequence of all shingles stands for the exact text
             exact = np.array([np.bitwise_xor.reduce(mix(s + np.arange(len(s), dtype=np.uint64))) if len(s) else 0 for s in sets], np.uint64)
             bands = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS), pa.array(key.reshape(-1).view(np.int64)))
-            more = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * MORE), pa.array(registers[:, :MORE].reshape(-1).view(np.int64)))
             has = pa.array([len(s) > 0 for s in sets])
-            out = pa.RecordBatch.from_arrays([batch.column(0), pa.array(exact.view(np.int64)), pa.array([len(s) for s in sets], pa.int64()), bands, more], ["doc", "exact", "size", "bands", "more"])
+            out = pa.RecordBatch.from_arrays([batch.column(0), pa.array(exact.view(np.int64)), pa.array([len(s) for s in sets], pa.int64()), bands], ["doc", "exact", "size", "bands"])
             yield out.filter(has)
 
 
@@ -113,6 +113,75 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
+def connected(sets: list[bytes]) -> np.ndarray:
+    """For each sorted multiset the first one that links of ``SIMILARITY`` connect it with."""
+    items = [np.frombuffer(s, np.uint64) for s in sets]
+    size = np.array([len(x) for x in items])
+    doc, item = np.repeat(np.arange(len(sets)), size), np.concatenate(items)
+    # the nth copy of an item in a set counts as an item of its own
+    place = np.arange(len(item))
+    begins = np.append(True, (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]))
+    copy = place - np.maximum.accumulate(np.where(begins, place, 0))
+    _, column, held = np.unique(mix(item + copy.astype(np.uint64) * np.uint64(GOLDEN)), return_inverse=True, return_counts=True)
+    several = held > 1
+    doc, column = doc[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for k in range(0, int(several.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [k, k + COLUMNS])
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[doc[a:b], column[a:b] - k] = 1
+        shared += holds @ holds.T
+    near = shared / (size[:, None] + size[None, :] - shared).astype(float) >= SIMILARITY
+    np.fill_diagonal(near, True)
+    first = np.arange(len(sets))
+    while True:
+        lower = np.where(near, first[None, :], len(sets)).min(1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _connect(group: pa.Table) -> pa.Table:
+    nodes = group["node"].to_numpy()
+    first = connected(group["items"].to_pylist())
+    linked = first != np.arange(len(first))
+    return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
+
+
+def link_members(members: DataFrame, items: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all near copies which share a bucket.
+
+    ``members`` has distinct rows (``bucket``, ``node``), ``items`` the multiset of each
+    ``doc``.  All members of a bucket are compared with its smallest one, which settles pairs
+    and groups of copies.  Where members of several components are left, those outside the
+    most frequent component are compared with the whole bucket.  That takes time with the
+    square of a bucket of thousands of different texts, as no cheaper test is exact there,
+    but no row for each pair.
+    """
+    lowest = members.groupBy("bucket").agg(F.min("node").alias("b"))
+    pairs = members.join(lowest, "bucket").where("node > b").select(F.col("node").alias("a"), "b").distinct()
+    side = lambda node, name: items.select(F.col("doc").alias(node), F.col("items").alias(name))
+    links = materialized(pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(_verify, "a long, b long"), "pairs")
+
+    groups = components(links, "bucket-components")
+    known = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    known = materialized(known, "bucket-components")
+    counts = known.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    open_ = counts.groupBy("bucket").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
+    open_ = open_.where("groups > 1 and all > 2")  # two members were compared
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    open_ = open_.select("bucket", F.col("main.component").alias("main"), blocks(F.col("all")).alias("across"), blocks(F.col("all") - F.col("main.n")).alias("down"))
+    left = materialized(known.join(open_, "bucket"), "open-buckets")
+    block = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    rest = left.where("component <> main").select("bucket", "node", block("down").alias("i"), every("across").alias("j"))
+    whole = left.select("bucket", "node", every("down").alias("i"), block("across").alias("j"))
+    dealt = rest.unionByName(whole).distinct().join(items.withColumnRenamed("doc", "node"), "node")
+    return links.unionByName(dealt.groupBy("bucket", "i", "j").applyInArrow(_connect, "a long, b long"))
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """(``doc``, ``class``) of every document that has an exact or near copy.
 
@@ -122,23 +191,19 @@ def classes(docs: DataFrame) -> DataFrame:
     ``doc_id`` must be an integer.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), "text")
-    signed = materialized(texts.mapInArrow(_sign, "doc long, exact long, size long, bands array<long>, more array<long>"), "signatures")
-    copies = signed.groupBy("exact", "size").agg(F.min("doc").alias("b"), F.any_value("bands").alias("bands"), F.any_value("more").alias("more"))
+    signed = materialized(texts.mapInArrow(_sign, "doc long, exact long, size long, bands array<long>"), "signatures")
+    copies = signed.groupBy("exact", "size").agg(F.min("doc").alias("b"), F.any_value("bands").alias("bands"))
     copies = materialized(copies, "distinct-texts")
-    links = signed.join(copies.drop("bands", "more"), ["exact", "size"]).select(F.col("doc").alias("a"), "b").where("a <> b")
+    links = signed.join(copies.drop("bands"), ["exact", "size"]).select(F.col("doc").alias("a"), "b").where("a <> b")
 
-    members = copies.select(F.col("b").alias("node"), F.explode("bands").alias("bucket"), "more")
+    members = copies.select(F.col("b").alias("node"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialized(members.join(shared, "bucket"), "buckets")
     wanted = members.select(F.col("node").alias("doc")).distinct()
     items = texts.join(wanted.hint("merge"), "doc", "left_semi").mapInArrow(_multisets, "doc long, items binary")
     items = materialized(items.groupBy("doc").agg(F.any_value("items").alias("items")), "multisets")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        side = lambda node, name: items.select(F.col("doc").alias(node), F.col("items").alias(name))
-        return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(_verify, "a long, b long")
-
-    links = links.unionByName(link_buckets(members, verify))
+    links = links.unionByName(link_members(members, items))
     return components(links, "near-duplicates").select(F.col("node").alias("doc"), F.col("component").alias("class"))
 
 
