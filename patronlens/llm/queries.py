@@ -17,6 +17,7 @@ from patronlens.llm import (
     quality_classifier,
     quality_rules,
     token_counts,
+    vector_codes,
 )
 from patronlens.llm.common import table
 
@@ -80,3 +81,8 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return packing.pack(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding as one byte per part, with what the coding loses."""
+    return vector_codes.compress_vectors(table(spark, root, "embeddings"))
