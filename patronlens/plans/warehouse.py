@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronlens.functions.purchases import customer_number
 from patronlens.operators import logs as log_ops
@@ -14,7 +15,8 @@ from patronlens.operators import purchases as purchase_ops
 from patronlens.operators import reviews as review_ops
 from patronlens.operators import warehouse as ops
 from patronlens.operators.sentiment import DIMENSION_FIELDS
-from patronlens.session import checkpointed, fresh_dir
+from patronlens.session import checkpointed, fresh_dir, observed
+from patronlens.sources import catalog, fs
 from patronlens.sources.tables import LOG_REVIEWS, MOVIE_REVIEW, PRIOR_DIMS, USER_PURCHASE, read_table
 
 DIM_DDL = {
@@ -29,6 +31,8 @@ FACT_DDL = (
     "amount_spent DECIMAL(38,9), review_score BIGINT, review_count BIGINT"
 )
 
+DATASET = "movie_analytics"
+
 
 def parsed_logs(spark: SparkSession, root: str) -> DataFrame:
     """Every log row that is not quarantined, with its fields including the browser."""
@@ -120,7 +124,7 @@ def build_warehouse(
     _require_non_null(fact).observe(fact_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
         f"{warehouse}/fact_movie_analytics"
     )
-    return WarehouseReport(warehouse, int(fact_obs.get["rows"]), int(obs.get["without_customer"]))
+    return WarehouseReport(warehouse, observed(fact_obs, "rows"), observed(obs, "without_customer"))
 
 
 def read_fact(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -139,6 +143,39 @@ def build_movie_analytics_warehouse(spark: SparkSession, root: str, warehouse: s
     return read_fact(spark, warehouse)
 
 
+def declared_tables() -> dict[str, list[dict]]:
+    """The star schema as field specs: every fact column is required, no dimension column is."""
+    tables = {"fact_movie_analytics": FACT_DDL, **DIM_DDL}
+    mode = lambda name: "REQUIRED" if name.startswith("fact") else "NULLABLE"
+    return {
+        name: [{"name": f.name, "type": f.dataType.simpleString(), "mode": mode(name)} for f in StructType.fromDDL(ddl)]
+        for name, ddl in tables.items()
+    }
+
+
+def refresh_warehouse_tables(spark: SparkSession, dataset: str, reviews: DataFrame, logs: DataFrame, purchases: DataFrame) -> list[str]:
+    """Fill the six declared tables of ``dataset`` from raw inputs; return their names.
+
+    All of them are built before the first one changes.
+    """
+    built = fresh_dir(spark, "warehouse_build")
+    build_warehouse(reviews, logs, purchases, built)
+    names = [f"{dataset}.{name}" for name in declared_tables()]
+    for name in names:
+        catalog.refresh_table(spark.read.schema(spark.table(name).schema).parquet(f"{built}/{name.split('.')[-1]}"), name)
+    fs.remove_own(spark, built)
+    return names
+
+
+def create_warehouse_tables(spark: SparkSession, root: str, dataset: str = DATASET, location: str | None = None) -> DataFrame:
+    """Create the declared warehouse tables where they are absent, fill them, and report
+    every column's type, mode and content."""
+    catalog.create_warehouse(spark, {dataset: declared_tables()}, location or fresh_dir(spark, "datasets"))
+    inputs = (read_table(spark, root, t) for t in (MOVIE_REVIEW, LOG_REVIEWS, USER_PURCHASE))
+    # the report is kept, as a later run replaces the files it would read
+    return checkpointed(catalog.describe_tables(spark, refresh_warehouse_tables(spark, dataset, *inputs)))
+
+
 def assign_dimension_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Extend the prior dimension members with new log values and write them back."""
     out = out or fresh_dir(spark, "dimension_members")

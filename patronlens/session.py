@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+
 def shared_root(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -54,6 +56,16 @@ def fence(df: DataFrame, label: str) -> DataFrame:
     return df.observe(f"{label}_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"))
 
 
+def observed(obs: Observation, name: str) -> int:
+    """An observed count; 0 if the planner found the input empty and dropped the observation."""
+    try:
+        return int(obs.get[name])
+    except Py4JJavaError as error:
+        if "AssertionError" not in str(error.java_exception):
+            raise
+        return 0
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` materialized in the shared checkpoint folder, cutting its lineage."""
     use_checkpoint_dir(df.sparkSession)

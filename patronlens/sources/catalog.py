@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from patronlens.functions.dates import wall_clock_lit
+from patronlens.session import fresh_dir
+from patronlens.sources import fs
 
 # Warehouse field types and the Spark types they are stored as.
 FIELD_TYPES = {
@@ -25,6 +27,8 @@ FIELD_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
     "DATETIME": "timestamp_ntz",
 }
+# Metadata key of columns that hold no NULL.
+REQUIRED = "required"
 
 
 def ensure_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -47,20 +51,65 @@ def clear_table(spark: SparkSession, name: str) -> None:
     spark.createDataFrame([], spark.table(name).schema).write.insertInto(name, overwrite=True)
 
 
-def refresh_table(df: DataFrame, name: str) -> None:
-    """Replace all rows of ``name`` with ``df`` (columns by position)."""
-    df.write.insertInto(name, overwrite=True)
+def required_columns(spark: SparkSession, name: str) -> list[str]:
+    """Columns of a table that its declaration calls required."""
+    return [f.name for f in spark.table(name).schema if f.metadata.get(REQUIRED)]
+
+
+def refresh_table(df: DataFrame, name: str) -> int:
+    """Replace all rows of ``name`` with ``df`` (columns by position); return their number.
+
+    A NULL in a required column fails the job.  The new rows are complete in a folder of their
+    own before the table changes, so a failure leaves its old rows.
+    """
+    spark = df.sparkSession
+    table = spark.table(name)
+    required = required_columns(spark, name)
+    rows = df.toDF(*table.columns)
+    for c in required:
+        missing = F.raise_error(F.lit(f"NULL in required column {name}.{c}"))
+        rows = rows.withColumn(c, F.when(F.col(c).isNull(), missing).otherwise(F.col(c)))
+    staged = fresh_dir(spark, "refresh")
+    try:
+        rows.write.parquet(staged)
+        complete = spark.read.schema(rows.schema).parquet(staged)
+        complete.write.insertInto(name, overwrite=True)
+        return complete.count()
+    finally:
+        fs.remove_own(spark, staged)
 
 
 def schema_from_fields(fields: list[dict]) -> StructType:
-    """A Spark schema from warehouse field specs (name, type, mode)."""
+    """A Spark schema from warehouse field specs (name, type, mode).
+
+    Parquet tables do not keep NOT NULL, so a required field carries it as metadata too.
+    """
     out = []
     for f in fields:
         spark_type = FIELD_TYPES.get(f["type"].upper(), f["type"].lower())
-        out.append(StructField(f["name"], DataType.fromDDL(spark_type), f.get("mode", "NULLABLE").upper() != "REQUIRED"))
+        required = f.get("mode", "NULLABLE").upper() == "REQUIRED"
+        out.append(StructField(f["name"], DataType.fromDDL(spark_type), not required, {REQUIRED: True} if required else None))
     return StructType(out)
 
 
+def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Declared type and mode, rows, NULLs and distinct values of every column of the tables."""
+    out = None
+    for name in names:
+        table = spark.table(name)
+        aggs = [F.count(F.lit(1)).alias("row_count")]
+        columns = []
+        for i, f in enumerate(table.schema, 1):
+            aggs += [F.count_if(F.col(f.name).isNull()).alias(f"nulls{i}"), F.countDistinct(f.name).alias(f"distinct{i}")]
+            facts = {"column_name": F.lit(f.name), "position": F.lit(i), "data_type": F.lit(f.dataType.simpleString()), "required": F.lit(bool(f.metadata.get(REQUIRED)))}
+            facts |= {"nulls": F.col(f"nulls{i}"), "distinct_values": F.col(f"distinct{i}")}
+            columns.append(F.struct(*(v.alias(k) for k, v in facts.items())))
+        rows = table.agg(*aggs).select(F.lit(name.split(".")[-1]).alias("table_name"), "row_count", F.explode(F.array(*columns)).alias("c"))
+        rows = rows.select("table_name", "c.column_name", "c.position", "c.data_type", "c.required", "row_count", "c.nulls", "c.distinct_values")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def create_warehouse(spark: SparkSession, spec: dict | str, root: str) -> list[str]:
     """Create every dataset and table of a JSON spec ``{dataset: {table: [fields]}}``."""
     spec = json.loads(spec) if isinstance(spec, str) else spec
