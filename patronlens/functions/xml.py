@@ -35,23 +35,38 @@ _PROLOG = (
     r"(?:<!DOCTYPE[^\[>]*(?:\[[^\]]*\]\s*)?>)?"
 )
 
+# A text entity that a document declares for itself: name and value in either kind of quotes.
+# Values that refer to further entities are left alone, so that no text can multiply.
+_ENTITY = r"""<!ENTITY\s+([\w.-]+)\s+(?:"([^"&%<]{0,1000})"|'([^'&%<]{0,1000})')\s*>"""
+
 
 def is_blank_doc(doc: Column) -> Column:
     """NULL or empty log cell."""
     return doc.isNull() | (doc == "")
 
 
+def _own_entities_replaced(doc: Column, text: Column) -> Column:
+    """``text`` with the values of simple entities that ``doc`` declares in place of their names."""
+    names, double, single = (F.regexp_extract_all(doc, F.lit(_ENTITY), F.lit(i)) for i in (1, 2, 3))
+    entities = F.zip_with(names, F.zip_with(double, single, lambda a, b: F.concat(a, b)), lambda n, v: F.struct(n.alias("name"), v.alias("value")))
+    put = lambda out, e: F.replace(out, F.concat(F.lit("&"), e["name"], F.lit(";")), e["value"])
+    declared = F.contains(doc, F.lit("<!ENTITY")) & ~F.contains(doc, F.lit("<![CDATA["))
+    return F.when(declared, F.reduce(entities, text, put)).otherwise(text)
+
+
 def _wrapped(doc: Column) -> Column:
     """The document without declaration and DOCTYPE, as the content of one outer element."""
-    return F.concat(F.lit(f"<{_WRAP}>"), F.regexp_replace(doc, _PROLOG, "$1"), F.lit(f"</{_WRAP}>"))
+    body = _own_entities_replaced(doc, F.regexp_replace(doc, _PROLOG, "$1"))
+    return F.concat(F.lit(f"<{_WRAP}>"), body, F.lit(f"</{_WRAP}>"))
 
 
 def is_well_formed(doc: Column) -> Column:
     """Whether a non-empty document is well-formed XML; NULL for a NULL or empty cell.
 
     The document is parsed inside an outer element, where a second root element and text
-    beside the root show as further content instead of being skipped.  Entities that a
-    DOCTYPE declares are not expanded: a document that uses one counts as malformed.
+    beside the root show as further content instead of being skipped.  Of the entities that
+    a document declares, plain texts are put in place; one that uses any other kind counts as
+    malformed.
     """
     schema = f"_VALUE STRING, xs_any ARRAY<STRING>, {_CORRUPT} STRING"
     parsed = F.from_xml(_wrapped(doc), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})

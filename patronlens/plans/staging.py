@@ -17,9 +17,9 @@ from patronlens.functions.dates import to_run_date
 from patronlens.operators import landing
 from patronlens.operators import logs as log_ops
 from patronlens.operators import reviews as review_ops
-from patronlens.session import fresh_dir
+from patronlens.session import checkpointed, fresh_dir
 from patronlens.sources import fs, manifest
-from patronlens.sources.files import read_snapshots, write_snapshot
+from patronlens.sources.files import days_of_files, read_snapshots, scan_csv_typed, write_day_snapshots, write_snapshot
 from patronlens.sources.tables import LANDING_FILES, LOG_REVIEWS, MOVIE_REVIEW, read_table
 
 STAGED_REVIEW_DDL = "user_id BIGINT, positive_review INT, review_id BIGINT"
@@ -27,6 +27,9 @@ STAGED_LOG_DDL = (
     "log_id BIGINT, log_date DATE, device STRING, location STRING, os STRING, ip_address STRING, phone_number STRING"
 )
 QUARANTINE_DDL = "id_review BIGINT, log STRING, source_file STRING, landed_at TIMESTAMP_NTZ"
+# Folder column of landed files and of the snapshots made from them.
+LANDED_ON = "landed_on"
+LANDED_CSV = {MOVIE_REVIEW: "cid BIGINT, review_str STRING, id_review BIGINT", LOG_REVIEWS: "id_review BIGINT, log STRING"}
 # Concurrent write jobs when many days are staged at once.
 SNAPSHOT_WRITERS = 8
 
@@ -50,18 +53,15 @@ def stage_reviews(raw: DataFrame, stage_root: str, run_date: dt.date, keyword: s
 
 
 def stage_logs(raw: DataFrame, stage_root: str, quarantine_root: str, run_date: dt.date) -> StageReport:
-    """Flatten raw logs into the snapshot of ``run_date`` and quarantine malformed ones."""
-    obs = Observation("staged_logs")
-    parsed = log_ops.parse_logs(raw).observe(
-        obs,
-        F.count(F.lit(1)).alias("read"),
-        F.count_if("quarantined").alias("quarantined"),
-    )
+    """Flatten raw logs into the snapshot of ``run_date`` and quarantine malformed ones.
+
+    Every log is parsed once; the snapshot, the quarantine and the counts read the result.
+    """
+    parsed = checkpointed(log_ops.parse_logs(raw))
     staged = log_ops.staged_logs(parsed)
     path = write_snapshot(staged, stage_root, run_date)
-    counts = obs.get
-    write_snapshot(log_ops.quarantined_logs(log_ops.flag_logs(raw)), quarantine_root, run_date)
-    read, bad = int(counts["read"]), int(counts["quarantined"])
+    write_snapshot(log_ops.quarantined_logs(parsed), quarantine_root, run_date)
+    read, bad = parsed.agg(F.count(F.lit(1)), F.count_if("quarantined")).first()
     return StageReport(path, read, read - bad, bad, staged.schema.simpleString())
 
 
@@ -138,6 +138,50 @@ def stage_daily_inputs(spark: SparkSession, root: str, run_date: dt.date | None
     )
 
 
+def read_landed(spark: SparkSession, landing: str, kind: str) -> DataFrame:
+    """All headed CSV files of one kind, ``landing/kind/landed_on=YYYY-MM-DD/*``, with their day."""
+    schema = f"{LANDED_CSV[kind]}, {LANDED_ON} DATE"
+    if not fs.exists(spark, f"{landing}/{kind}"):
+        return spark.createDataFrame([], schema)
+    return scan_csv_typed(spark, f"{landing}/{kind}", schema, multiline=False)
+
+
+def backfill_daily_staging(spark: SparkSession, landing: str, stage_root: str) -> DataFrame:
+    """Stage the landed review and log files of all days in one run, as after an outage.
+
+    All files of a kind are one scan, dated by their folders, and one job writes the snapshots
+    of all days, so the number of jobs does not grow with the days.  Values have no line
+    breaks, which lets large files be read in splits.  A rerun replaces the days it reads.  One
+    row per day and kind, for days on which either landed: ``present``, ``rows_read``,
+    ``rows_written``, ``rows_quarantined`` and ``positive`` reviews.
+    """
+    landed = {kind: read_landed(spark, landing, kind) for kind in LANDED_CSV}
+    days = {kind: days_of_files(df, LANDED_ON) for kind, df in landed.items()}
+    parsed = checkpointed(log_ops.parse_logs(landed[LOG_REVIEWS]))
+    good, bad = parsed.where(~F.col("quarantined")), parsed.where("quarantined")
+    staged = {
+        MOVIE_REVIEW: review_ops.classify_reviews(landed[MOVIE_REVIEW], keep=[LANDED_ON]),
+        LOG_REVIEWS: good.select(F.col("id_review").alias("log_id"), *log_ops.STAGED_LOG_COLUMNS[1:], LANDED_ON),
+    }
+    by_day = lambda df, *more: {r[0]: tuple(r)[1:] for r in df.groupBy(LANDED_ON).agg(F.count(F.lit(1)), *more).collect()}
+    reviews, logs = by_day(landed[MOVIE_REVIEW]), by_day(parsed, F.count_if("quarantined"))
+    read = {MOVIE_REVIEW: {d: (n, 0) for d, (n,) in reviews.items()}, LOG_REVIEWS: logs}
+    write_day_snapshots(bad.select("id_review", "log", LANDED_ON), f"{stage_root}/quarantine", LANDED_ON, [d for d in days[LOG_REVIEWS] if not read[LOG_REVIEWS].get(d, (0, 0))[1]])
+    rows = []
+    for kind, ddl in ((MOVIE_REVIEW, STAGED_REVIEW_DDL), (LOG_REVIEWS, STAGED_LOG_DDL)):
+        path = f"{stage_root}/{kind}"
+        write_day_snapshots(staged[kind], path, LANDED_ON, [d for d in days[kind] if len({*read[kind].get(d, (0, 0))}) == 1])
+        positive = F.sum("positive_review") if kind == MOVIE_REVIEW else F.lit(0)
+        written = by_day(spark.read.schema(f"{ddl}, {LANDED_ON} DATE").parquet(path), positive)
+        for day in sorted(set().union(*days.values())):
+            present = day in days[kind]
+            counts = (read[kind].get(day, (0, 0)), written.get(day, (0, 0))) if present else ((0, 0), (0, 0))
+            rows.append((day, kind, present, counts[0][0], counts[1][0], counts[0][1], int(counts[1][1] or 0)))
+    return spark.createDataFrame(
+        rows, "day DATE, kind STRING, present BOOLEAN, rows_read BIGINT, rows_written BIGINT, rows_quarantined BIGINT, positive BIGINT"
+    )
+
+
 def write_daily_snapshots(
     classified: DataFrame, stage_root: str, days: list[dt.date], writers: int = SNAPSHOT_WRITERS
 ) -> None:

@@ -38,10 +38,15 @@ def test_filters_on_parsed_fields_stay_above_the_fence(spark, small_root):
 def test_range_scan_reads_only_overlapping_months(spark, small_root, tmp_path):
     import datetime as dt
 
+    from pyspark.sql import functions as F
+
     from patronlens.plans import tables
 
     path = str(tmp_path / "months")
     tables.partition_purchases_by_month(spark, small_root, path)
     rows = tables.scan_purchase_range(spark, path, dt.datetime(2024, 3, 1), dt.datetime(2024, 6, 1))
-    assert len({f.rsplit("/", 2)[1] for f in rows.inputFiles()}) >= 3
-    assert "2024-05-31" in _plan(rows) and "2024-06-01" not in _plan(rows).split("PartitionFilters")[1].split("PushedFilters")[0]
+    months = {r[0].rsplit("/", 2)[1] for r in rows.select(F.input_file_name()).distinct().collect()}
+    assert months == {f"invoice_month=2024-0{m}-01" for m in (3, 4, 5)}
+    # the month filter prunes folders before anything is read
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.selectedPartitions().partitionCount() == 3
