@@ -275,6 +275,33 @@ def frequent_product_pairs(typed: DataFrame, min_invoices: int = MIN_PAIR_INVOIC
     )
 
 
+def match_returns_to_sales(typed: DataFrame) -> DataFrame:
+    """Each returned line with the latest earlier sale of the same product to the same customer.
+
+    Sales and returns are reduced to one row per customer, product and moment.  A window over
+    those carries the last sale forward, and the returned lines look theirs up.
+    """
+    lines = with_customer(typed).where(F.col("quantity") != 0)
+    keys = ["id_customer", "stock_code", "invoice_date"]
+    matchable = F.col("id_customer").isNotNull() & F.col("stock_code").isNotNull() & F.col("invoice_date").isNotNull()
+    returns = lines.where(F.col("quantity") < 0)
+    moments = lines.where(matchable).groupBy(*keys).agg(F.max(F.when(F.col("quantity") > 0, F.col("invoice_no"))).alias("sale"), F.bool_or(F.col("quantity") < 0).alias("returned"))
+    so_far = Window.partitionBy("id_customer", "stock_code").orderBy("invoice_date")
+    last = F.last(F.when(F.col("sale").isNotNull(), F.struct("sale", "invoice_date")), ignorenulls=True).over(so_far)
+    found = moments.withColumn("last", last).where("returned").select(*keys, F.col("last.sale").alias("sale_invoice"), F.col("last.invoice_date").alias("sold_at"))
+    return returns.join(found, keys, "left").select(
+        "invoice_no",
+        "stock_code",
+        "id_customer",
+        "quantity",
+        F.col("invoice_date").alias("returned_at"),
+        line_value(F.col("quantity"), F.col("unit_price")).cast(MONEY_TYPE).alias("refund"),
+        "sale_invoice",
+        "sold_at",
+        F.datediff(F.to_date("invoice_date"), F.to_date("sold_at")).alias("days_kept"),
+    )
+
+
 def hourly_purchase_profile(invoices: DataFrame) -> DataFrame:
     inv = invoices.where(F.col("invoice_date").isNotNull())
     iso_weekday = ((F.dayofweek("invoice_date") + 5) % 7 + 1).cast("int")

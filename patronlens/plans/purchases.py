@@ -107,6 +107,11 @@ def frequent_product_pairs(spark: SparkSession, root: str, min_invoices: int = o
     return ops.frequent_product_pairs(typed_purchases(spark, root), min_invoices)
 
 
+def match_returns_to_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sale that each returned or cancelled line most likely reverses."""
+    return ops.match_returns_to_sales(typed_purchases(spark, root))
+
+
 def hourly_purchase_profile(spark: SparkSession, root: str) -> DataFrame:
     """Invoices and revenue by ISO weekday and hour."""
     return ops.hourly_purchase_profile(invoice_totals(spark, root))

@@ -38,3 +38,8 @@ def small_root() -> str:
 @pytest.fixture(scope="session")
 def odd_root() -> str:
     return os.path.join(DATA_DIR, "odd")
+
+
+@pytest.fixture(scope="session")
+def large_root() -> str:
+    return os.path.join(DATA_DIR, "sf0.1")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from patronlens.operators import purchases as purchase_ops
@@ -69,5 +70,29 @@ def test_late_logs_are_counted_apart(spark):
     rows = [(1, day, "A", dt.datetime(2024, 3, 2)), (2, day, "A", dt.datetime(2024, 4, 2)),
             (3, dt.date(2099, 1, 1), "A", dt.datetime(2024, 3, 2)), (4, None, "", dt.datetime(2024, 3, 2))]
     logs = spark.createDataFrame(rows, "log_id bigint, log_date date, device string, landed_at timestamp_ntz")
-    got = {(r.log_date, r.device, r.reviews, r.late_reviews, r.closed) for r in ingest.device_counts(logs).collect()}
+    counts = fresh_dir(spark, "device_counts")
+    for batch, part in enumerate((logs.where("log_id = 1"), logs.where("log_id > 1"))):
+        ingest.device_additions(part).write.parquet(f"{counts}/batch_id={batch}")
+    got = {(r.log_date, r.device, r.reviews, r.late_reviews, r.closed) for r in ingest.read_device_counts(spark, counts).collect()}
     assert got == {(day, "A", 1, 1, True), (dt.date(2099, 1, 1), "A", 1, 0, False), (None, None, 1, 0, False)}
+
+
+def test_repeat_purchases_rank_buyers_and_use_the_past_only(spark, large_root):
+    invoices = checkpointed(learning.invoice_totals(spark, large_root))
+    rows = learning.repeat_purchases(invoices).collect()
+    buyers, others = [[r for r in rows if r.bought is b] for b in (True, False)]
+    assert len(buyers) + len(others) == len(rows) and len(buyers) >= 100
+
+    def ranked(score) -> float:
+        order = np.sort([score(r) for r in others])
+        mine = [score(r) for r in buyers]
+        return float(np.mean([(np.searchsorted(order, x) + np.searchsorted(order, x, "right")) / 2 / len(order) for x in mine]))
+
+    assert ranked(lambda r: r.probability) >= ranked(lambda r: r.invoices) - 0.03
+    share = len(buyers) / len(rows)
+    assert abs(np.mean([r.probability for r in rows]) - share) <= share / 4
+    past = invoices.where(F.col("invoice_date") < F.lit(learning.REPEAT_AS_OF))
+    cut = {r.id_customer: r for r in learning.repeat_purchases(past).collect()}
+    assert all(abs(cut[r.id_customer].probability - r.probability) < 1e-9 and not cut[r.id_customer].bought for r in rows)
+    nothing = learning.repeat_purchases(invoices.where("invoice_date >= '2024-10-31'")).collect()
+    assert {r.probability for r in nothing} == {0.5}
