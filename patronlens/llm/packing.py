@@ -11,6 +11,7 @@ memory that does not depend on the input.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -28,6 +29,8 @@ BATCH_TOKENS = 4_000_000
 ATTENTION = 1 / 6144
 #: Words whose ids a worker keeps before it drops half of them.
 CACHED = 500_000
+#: Texts whose new words are learned together.
+TOGETHER = 256
 
 _state: dict = {}
 
@@ -40,6 +43,11 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        model = json.loads(definition)["model"]
+        suffix = model["end_of_word_suffix"]
+        # of each id: whether it ends a word
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -47,27 +55,42 @@ class WordEncoder:
     def _parts(word: str) -> tuple[str, str]:
         """A plain word in lower case and the punctuation after it; else the word as it is."""
         core = word.rstrip(".,")
-        if core.isalpha() and "Σ" not in core:  # its lower case depends on the place in the word
-            return core.lower(), word[len(core) :]
+        small = core.lower()
+        # some letters become a letter and a mark, which joins the punctuation; that of sigma depends on its place
+        if core.isalpha() and small.isalpha() and "Σ" not in core:
+            return small, word[len(core) :]
         return word, ""
 
     def _learn(self, words: list[str]) -> None:
         trim(self.parts, CACHED)
         split = [self._parts(w) for w in words]
         new = [p for p in {p for pair in split for p in pair} if p not in self.parts]
-        for part, x in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        plain = [p for p in new if p.isalpha()]
+        # plain words are encoded as one text and told apart by their last tokens
+        (joined,) = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)
+        ids = np.array(joined.ids, "<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(plain):
+            held, start = ids.tobytes(), 0
+            for part, end in zip(plain, (4 * ends).tolist()):
+                self.parts[part] = held[start:end]
+                start = end
+        rest = [p for p in new if p not in self.parts]
+        for part, x in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.parts[part] = np.array(x.ids, "<u4").tobytes()
         self.words.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in zip(words, split))
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers."""
+        out = []
+        for k in range(0, len(texts), TOGETHER):
+            split = [text.replace("\n", " ").split(" ") for text in texts[k : k + TOGETHER]]
             trim(self.words, CACHED)
-            self._learn([w for w in {*words} if w not in self.words])
-            return b"".join(map(self.words.__getitem__, words))
+            new = {w for words in split for w in words if w not in self.words}
+            if new:
+                self._learn([*new])
+            out += [b"".join(map(self.words.__getitem__, words)) for words in split]
+        return out
 
 
 def plan(lengths: np.ndarray, capacity: int, attention: float = ATTENTION) -> tuple[np.ndarray, int]:
@@ -149,8 +172,9 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
 
         for batch in batches:
             taken = 0
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                held.append(encode(text or "") + end)
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            for i, ids in enumerate(x for k in range(0, len(texts), TOGETHER) for x in encode(texts[k : k + TOGETHER])):
+                held.append(ids + end)
                 tokens += len(held[-1]) // 4
                 if tokens >= BATCH_TOKENS:
                     keys.append(batch.column(0).slice(taken, i + 1 - taken))
