@@ -9,7 +9,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,7 +149,9 @@ def repeat_purchases(invoices: DataFrame, as_of: dt.date = REPEAT_AS_OF, days: i
         scored = now.withColumn("probability", F.lit(0.5))
     else:
         model = LogisticRegression(regParam=0.001).fit(features.transform(learned))
-        scored = model.transform(features.transform(now)).withColumn("probability", vector_to_array("probability")[1])
+        # written out, as a fitted model cannot be sent to tasks of a session that has observed counts
+        score = sum((w * F.col(f"f{i}") for i, w in enumerate(model.coefficients.toArray().tolist())), F.lit(model.intercept))
+        scored = now.withColumn("probability", 1 / (1 + F.exp(-score)))
     return scored.select("id_customer", "invoices", "last_purchase", "probability", "bought")
 
 
