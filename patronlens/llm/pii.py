@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.common import materialized
 
-EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+#: The parts of an address before (in a reversed text) and after its ``@``.
+MAILBOX, HOST = re.compile(r"[\w.+-]+"), re.compile(r"[\w-]+(?:\.[\w-]+)+")
 NUMBERS = re.compile(
     r"(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))"
     r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w.])\(\d{3}\) ?\d{3}[ .-]?\d{4}(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?!\w))"
@@ -33,15 +34,24 @@ SECRET = re.compile(
 #: Titles before a name, by gender.
 MALE = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "г-н")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "г-жа")
-NAME = re.compile(rf"\b(?P<title>{'|'.join(MALE + FEMALE)})\.? (?P<name>[^\W\d_]+(?:-[^\W\d_]+)?(?: [^\W\d_]+(?:-[^\W\d_]+)?)?)")
-#: Given names by script and gender, syllables of further names by script, and the ends that
+EITHER = ("Dr", "Prof", "Professor", "д-р", "проф")
+#: One name: letters, with parts after a hyphen or, as in O'Brien, an apostrophe.
+PART = r"[^\W\d_]+(?:-[^\W\d_]+|['’](?!S\b)(?=[A-ZÀ-ÞА-Я])[^\W\d_]+)*"
+WORD = re.compile(rf"(?<!\w){PART}(?!\w)")
+LETTERS = re.compile(r"[^\W\d_]+")
+NAME = re.compile(
+    rf"\b(?P<title>{'|'.join(MALE + FEMALE + EITHER)})\.? (?:(?:{'|'.join(EITHER)})\.? )*"
+    rf"(?P<name>(?:[^\W\d_]\. ?)*{PART}(?:(?: [^\W\d_]\.)* {PART})?)"
+)
+#: Given names by script and gender (n: a title that both bear), syllables of further names by script, and the ends that
 #: keep further given names of men and women apart.
 GIVEN = {
-    "latin": {"m": ("Adam", "Daniel", "Leo", "Martin", "Oscar", "Simon"), "f": ("Anna", "Clara", "Emma", "Laura", "Nina", "Sofia")},
-    "cyrillic": {"m": ("Антон", "Борис", "Иван", "Олег"), "f": ("Анна", "Вера", "Ирина", "Ольга")},
+    "latin": {"m": ("Adam", "Daniel", "Leo", "Martin", "Oscar", "Simon"), "f": ("Anna", "Clara", "Emma", "Laura", "Nina", "Sofia"), "n": ("Alex", "Charlie", "Kim", "Robin", "Sam", "Sascha")},
+    "cyrillic": {"m": ("Антон", "Борис", "Иван", "Олег"), "f": ("Анна", "Вера", "Ирина", "Ольга"), "n": ("Валя", "Женя", "Саша", "Шура")},
 }
 SYLLABLES = {"latin": ("ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "so", "tu", "ve"), "cyrillic": ("ба", "де", "ви", "го", "ка", "ле", "ми", "но", "ра", "со")}
-ENDS = {"latin": {"m": "n", "f": "na"}, "cyrillic": {"m": "н", "f": "на"}}
+ENDS = {"latin": {"m": "n", "f": "na", "n": "ri"}, "cyrillic": {"m": "н", "f": "на", "n": "ри"}}
+INITIALS = {"latin": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "cyrillic": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"}
 
 #: Draws after which surrogates grow longer: the format of the entity has too few free values.
 ATTEMPTS = 8
@@ -49,16 +59,38 @@ ATTEMPTS = 8
 HIDDEN = "__surrogates_drawn_again__"
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the e-mail addresses in ``text``.
+
+    Each is followed from its ``@`` to both sides, so that every character is read a fixed
+    number of times however long the words are.
+    """
+    back, size, end = text[::-1], len(text), 0
+    at = text.find("@")
+    while at >= 0:
+        mailbox, host = MAILBOX.match(back, size - at, size - end), HOST.match(text, at + 1)
+        if mailbox and host:
+            end = host.end()
+            yield at - len(mailbox[0]), end
+        at = text.find("@", at + 1)
+
+
+def _script(value: str) -> str:
+    return "cyrillic" if "\u0400" <= value[0] <= "\u04ff" else "latin"
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, canonical value) of the personal data in ``text``, in order.
 
     A name counts as one after a title; once known, it does wherever the text has it as a
     whole word, as written there or in capitals.  Single letters count after a title only.
+    A title that men and women bear leaves the gender open, unless the text settles it.
     """
     found = []
     known: dict[str, tuple[str, str]] = {}
+    plain = lambda m: m[0].replace("’", "'")
     if "@" in text:
-        found += [(*m.span(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
+        found += [(a, b, "email", text[a:b].lower()) for a, b in addresses(text)]
     for m in NUMBERS.finditer(text):
         if m.lastgroup != "ip" or all(int(x) < 256 for x in m[0].split(".")):
             value = m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])
@@ -66,20 +98,24 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     for m in SECRET.finditer(text):
         part = "value" if m["value"] else 0
         found.append((*m.span(part), "secret", m[part]))
-    for m in NAME.finditer(text):
-        words = m["name"].split(" ")
-        words = words[: next((i for i, w in enumerate(words) if not w[0].isupper()), len(words))]
-        gender, at = "m" if m["title"] in MALE else "f", m.start("name")
-        for i, w in enumerate(words):  # a family name alone is the same person's
-            name = "family" if i == len(words) - 1 else f"given_{gender}", w.title()
-            found.append((at, at + len(w), *name))
+    for m in sorted(NAME.finditer(text), key=lambda m: m["title"] in EITHER):
+        names = [*re.finditer(PART, m["name"])]
+        names = names[: next((i for i, w in enumerate(names) if not w[0][0].isupper()), len(names))]
+        gender = "m" if m["title"] in MALE else "f" if m["title"] in FEMALE else "n"
+        for i, name in enumerate(names):  # a family name alone is the same person's
+            w, at = plain(name), m.start("name") + name.start()
+            kind = "family" if i == len(names) - 1 else f"given_{gender}" if len(w) > 1 else "initial"
+            entity = kind, w.title()
+            if kind == "given_n" and known.get(w, entity)[0].startswith("given"):
+                entity = known.get(w, entity)
+            found.append((at, at + len(w), *entity))
             if len(w) > 1:
                 for form in (w, w.title(), w.upper()):
-                    known.setdefault(form, name)
-            at += len(w) + 1
+                    known.setdefault(form, entity)
     if known:
-        forms = "|".join(map(re.escape, sorted(known, key=len, reverse=True)))
-        found += [(*m.span(), *known[m[0]]) for m in re.finditer(rf"\b(?:{forms})\b", text)]
+        for m in WORD.finditer(text):
+            parts = [m] if plain(m) in known else LETTERS.finditer(text, *m.span())
+            found += [(*p.span(), *known[plain(p)]) for p in parts if plain(p) in known]
     found.sort(key=lambda e: (e[0], -e[1]))
     out: list[tuple[int, int, str, str]] = []
     for e in found:
@@ -125,8 +161,11 @@ class Surrogates:
             body = value[0] + self._reshape(value[1:-1] + "0" * longer, draw)
             digits = [int(d) * (1 + (i % 2 == 0)) for i, d in enumerate(reversed(body))]
             return body + str(-sum(d - 9 * (d > 9) for d in digits) % 10)
+        script = _script(value)
+        if kind == "initial" and value in INITIALS[script]:  # moved on by one keyed distance, so they stay distinct
+            letters = INITIALS[script]
+            return letters[(letters.index(value) + 1 + next(self._numbers(kind, script)) % (len(letters) - 1)) % len(letters)]
         if kind == "family" or kind.startswith("given"):
-            script = "cyrillic" if "\u0400" <= value[0] <= "\u04ff" else "latin"
             if kind != "family" and attempt == 0:
                 names = GIVEN[script][kind[-1]]
                 return names[next(draw) % len(names)]
@@ -189,7 +228,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, count: str | None = None)
 
     def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {(h, kind, value) for h, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if text for _, _, kind, value in entities(text)}
+            rows = {(h, kind, value) for h, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if text for _, _, kind, value in entities(text) if kind != "initial"}
             columns = [*zip(*sorted(rows))] or [(), (), ()]
             drawn = [surrogates.draw(k, v) for _, k, v in sorted(rows)]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in (*columns[1:], drawn))], ["text_hash", "kind", "value", "surrogate"])
