@@ -56,7 +56,9 @@ def signatures(sets: list[np.ndarray], registers: int = BANDS * ROWS) -> np.ndar
             n = np.arange(step, step + points, dtype=np.uint64) * np.uint64(GOLDEN & 0xFFFFFFFFFFFFFFFF)
             drawn = mix(seed[:, None] + n[None, :])
             wait = -np.log(((drawn >> np.uint64(32)).astype(float) + 1) / 2**32)
-            times = time[:, None] + np.cumsum(wait / width[:, None], 1)
+            wait /= width[:, None]
+            wait[:, 0] += time  # one addition after the other, so that other texts change no bit
+            times = np.cumsum(wait, 1)
             register = ((drawn & np.uint64(0xFFFF)) * np.uint64(registers) >> np.uint64(16)).astype(np.int64)
             level = low[:, None] + (((drawn >> np.uint64(16)) & np.uint64(0xFFFF)).astype(np.int64) * width[:, None] >> 16)
             covered = level < weight[:, None]
