@@ -1,9 +1,10 @@
 """Removal of lines that other documents hold too.
 
 All distinct keys of repeated lines go into a sharded index: a minimal perfect hash gives
-each key its own slot in compact arrays of fingerprints, document counts and keepers (the
+each key its own slot in compact arrays of fingerprints, line counts and keepers (the
 smallest document with the line).  Documents send the hashes of their lines past the
-arrays of each shard; lines themselves are never joined or shuffled.
+arrays of each shard; lines themselves are never joined or shuffled.  The counts tell which
+shards hold very frequent lines, and those take their probes in several tasks.
 """
 
 from __future__ import annotations
@@ -92,21 +93,35 @@ def _build(key: tuple, table: pa.Table) -> pa.Table:
     keys = table["key"].to_numpy().view(np.uint64) ^ _mix(table["fingerprint"].to_numpy().view(np.uint64), 99)
     index = PerfectHash.build(keys)
     order = np.argsort(index.slots(keys))
-    columns = {c: [table[c].to_numpy()[order].tobytes()] for c in ("fingerprint", "n_docs", "keeper")}
-    return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([index.dump()], pa.list_(pa.binary())), **{c: pa.array(v, pa.binary()) for c, v in columns.items()}})
+    columns = {c: [table[c].to_numpy()[order].tobytes()] for c in ("fingerprint", "counts", "keeper")}
+    return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([index.dump()], pa.list_(pa.binary())), **{c: pa.array(v, pa.binary()) for c, v in columns.items()}, "probes": pa.array([table["counts"].to_numpy().sum()], pa.int64())})
 
 
 def line_index(lines: DataFrame, shards: int | None = None) -> tuple[DataFrame, int]:
     """The sharded index of all lines that at least two documents hold: a row per shard
-    with the hash levels and the arrays, and the number of shards."""
-    seen = lines.groupBy("key", "fingerprint").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"), F.count("*").alias("n_docs"))
+    with the hash levels, the arrays and the sum of the counts, and the number of shards."""
+    seen = lines.groupBy("key", "fingerprint").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"), F.count("*").alias("counts"))
     repeated = materialized(seen.where("keeper <> last").drop("last"), "repeated-lines")
     shards = shards or 1 + repeated.count() // SHARD_KEYS
-    keyed = repeated.select(F.pmod("key", F.lit(shards)).cast("int").alias("shard"), "key", "fingerprint", "n_docs", F.col("keeper").cast("long").alias("keeper"))
-    built = keyed.groupBy("shard").applyInArrow(_build, "shard int, levels array<binary>, fingerprint binary, n_docs binary, keeper binary")
+    keyed = repeated.select(F.pmod("key", F.lit(shards)).cast("int").alias("shard"), "key", "fingerprint", "counts", F.col("keeper").cast("long").alias("keeper"))
+    built = keyed.groupBy("shard").applyInArrow(_build, "shard int, levels array<binary>, fingerprint binary, counts binary, keeper binary, probes long")
     return materialized(built, "line-index"), shards
 
 
+def blocks_of_shards(index: DataFrame, shards: int, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """``index`` with the number of ``blocks`` that each shard's probes are dealt over, and
+    (``shard``, ``blocks``) of the busy shards alone.
+
+    All shards together have at least ``tasks`` blocks.  A shard that takes more than its
+    share of the probes of repeated lines gets more in proportion; of those there are never
+    more than ``tasks``.
+    """
+    total = index.agg(F.sum("probes")).first()[0] or 1
+    more = F.floor(F.col("probes") * F.lit(tasks) / F.lit(total)).cast("int")
+    index = index.withColumn("blocks", F.lit(-(-tasks // shards)) + more)
+    return index, index.where(more > 0).select("shard", "blocks")
+
+
 def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows arrive by shard, the shard's arrays first."""
     shard, index, arrays = None, None, []
@@ -133,16 +148,16 @@ def dropped_lines(docs: DataFrame) -> DataFrame:
     lines = _hashed(docs)
     index, shards = line_index(lines)
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # every shard's arrays go to a few blocks, so that a very frequent line's probes are
-    # dealt over several tasks
-    blocks = max(1, -(-4 * spread // shards)) if shards < 4 * spread else 1
+    index, busy = blocks_of_shards(index, shards, 4 * spread)
+    base = -(-4 * spread // shards)
     empty = {"levels": "array<binary>", "fingerprints": "binary", "keepers": "binary"}
+    lines = lines.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int")).join(F.broadcast(busy), "shard", "left")
     probes = lines.select(
-        F.pmod("key", F.lit(shards)).cast("int").alias("shard"), F.pmod(F.xxhash64("doc"), F.lit(blocks)).cast("int").alias("block"), F.lit(1).alias("turn"),
+        "shard", F.pmod(F.xxhash64("doc"), F.coalesce("blocks", F.lit(base))).cast("int").alias("block"), F.lit(1).alias("turn"),
         F.col("doc").cast("long").alias("doc"), "pos", "key", "fingerprint", *(F.lit(None).cast(t).alias(c) for c, t in empty.items()),
     )
     arrays = index.select(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(0).alias("turn"), F.lit(0).cast("long").alias("doc"), F.lit(0).alias("pos"),
+        "shard", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("turn"), F.lit(0).cast("long").alias("doc"), F.lit(0).alias("pos"),
         F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("fingerprint"), "levels", F.col("fingerprint").alias("fingerprints"), F.col("keeper").alias("keepers"),
     )
     together = arrays.unionByName(probes).repartition("shard", "block").sortWithinPartitions("shard", "block", "turn")
