@@ -2,7 +2,8 @@
 
 Vectors of one label are dealt over shards of bounded size.  Each shard gets a hierarchical
 navigable small-world graph, and the vectors of every shard of the label search it.  Beams
-widen until an audit against a full scan finds enough of the true links; a vector whose
+widen until an audit against a full scan finds enough of the true links and of the nearest
+neighbours, which exist where links are rare; a vector whose
 beam holds nothing but links has more of them than the beam is wide, and is compared with
 the whole shard.  Links are verified by cosine in double precision.
 """
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from patronlens.llm.common import components, materialized
 
-#: Vectors of a shard, about; links of a node; beam while building and searching.
-SHARD, LINKS, BUILD_BEAM, BEAM = 4096, 16, 48, 32
+#: Vectors of a shard, about (the pairs of shards fall with its square); links of a node;
+#: beam while building and searching.
+SHARD, LINKS, BUILD_BEAM, BEAM = 16384, 16, 48, 32
 #: Queries of a shard that are audited, and the recall that they must reach.
 AUDITED, RECALL = 128, 0.99
 
@@ -128,9 +130,28 @@ class Graph:
         return self.search(queries, start, 0, beam)
 
 
+def wide_enough(graph: Graph, asked: np.ndarray, loose: float, own: bool) -> int:
+    """The beam at which the audited queries find ``RECALL`` of what a full scan does: all
+    links, and the nearest node of each.  With ``own``, query i is node i, which does not count."""
+    rows = np.unique(np.linspace(0, len(asked) - 1, min(AUDITED, len(asked))).astype(int))
+    sims = asked[rows] @ graph.vectors.T
+    if own:
+        sims[np.arange(len(rows)), rows] = -np.inf
+    wanted = (sims >= loose) | (np.arange(sims.shape[1]) == sims.argmax(1)[:, None])
+    beam = BEAM
+    while beam < len(graph.vectors):
+        ids, found = graph.nearest(asked[rows], beam)
+        full = found[:, -1] >= loose  # compared with the whole shard
+        held = np.take_along_axis(wanted, np.maximum(ids, 0), 1) & (ids >= 0)
+        if held[~full].sum() + wanted[full].sum() >= RECALL * wanted.sum():
+            break
+        beam *= 2
+    return beam
+
+
 def linked(graph: Graph, inner: np.ndarray, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) with a cosine of at least ``threshold``; ``inner`` holds the
-    nodes' unit vectors in double precision."""
+    nodes' unit vectors in double precision, and is ``queries`` where they search themselves."""
     loose = threshold - 1e-5  # the graph works in single precision
     asked = queries.astype(np.float32)
 
@@ -138,16 +159,7 @@ def linked(graph: Graph, inner: np.ndarray, queries: np.ndarray, threshold: floa
         q, node = np.nonzero(asked[rows] @ graph.vectors.T >= loose)
         return rows[q], node
 
-    audit = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    true = len(scan(np.unique(audit))[0])
-    beam = BEAM
-    while beam < len(inner):
-        found = [graph.nearest(asked[k], beam) for k in np.array_split(np.unique(audit), 1)][0][1]
-        full = found[:, -1] >= loose
-        hits = int((found[~full] >= loose).sum()) + len(scan(np.unique(audit)[full])[0])
-        if hits >= RECALL * true:
-            break
-        beam *= 2
+    beam = wide_enough(graph, asked, loose, queries is inner)
     pairs = []
     for k in range(0, len(queries), 512):
         rows = np.arange(k, min(k + 512, len(queries)))
