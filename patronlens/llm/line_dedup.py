@@ -22,7 +22,7 @@ WHITE = " \t\n\x0b\x0c\r"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Shortest key, in code points, that counts as a repeated line.
 MIN_CHARS = 10
-#: Keys of one shard, about; each takes 25 bytes.
+#: Most keys of one shard, about; each takes 25 bytes.
 SHARD_KEYS = 200_000
 HIDDEN = "__dropped_lines__"
 
@@ -97,28 +97,28 @@ def _build(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "levels": pa.array([index.dump()], pa.list_(pa.binary())), **{c: pa.array(v, pa.binary()) for c, v in columns.items()}, "probes": pa.array([table["counts"].to_numpy().sum()], pa.int64())})
 
 
-def line_index(lines: DataFrame, shards: int | None = None) -> tuple[DataFrame, int]:
+def line_index(lines: DataFrame, least: int) -> tuple[DataFrame, int]:
     """The sharded index of all lines that at least two documents hold: a row per shard
-    with the hash levels, the arrays and the sum of the counts, and the number of shards."""
+    with the hash levels, the arrays and the sum of the counts, and the number of shards, at least ``least``."""
     seen = lines.groupBy("key", "fingerprint").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"), F.count("*").alias("counts"))
     repeated = materialized(seen.where("keeper <> last").drop("last"), "repeated-lines")
-    shards = shards or 1 + repeated.count() // SHARD_KEYS
+    shards = max(least, 1 + repeated.count() // SHARD_KEYS)
     keyed = repeated.select(F.pmod("key", F.lit(shards)).cast("int").alias("shard"), "key", "fingerprint", "counts", F.col("keeper").cast("long").alias("keeper"))
     built = keyed.groupBy("shard").applyInArrow(_build, "shard int, levels array<binary>, fingerprint binary, counts binary, keeper binary, probes long")
     return materialized(built, "line-index"), shards
 
 
-def blocks_of_shards(index: DataFrame, shards: int, tasks: int) -> tuple[DataFrame, DataFrame]:
+def blocks_of_shards(index: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
     """``index`` with the number of ``blocks`` that each shard's probes are dealt over, and
     (``shard``, ``blocks``) of the busy shards alone.
 
-    All shards together have at least ``tasks`` blocks.  A shard that takes more than its
-    share of the probes of repeated lines gets more in proportion; of those there are never
-    more than ``tasks``.
+    That is one, and one more for every ``tasks``-th part of all probes of repeated lines
+    that the shard takes.  So there are never more than ``tasks`` busy shards, nor more than
+    ``tasks`` further copies of a shard's arrays.
     """
     total = index.agg(F.sum("probes")).first()[0] or 1
     more = F.floor(F.col("probes") * F.lit(tasks) / F.lit(total)).cast("int")
-    index = index.withColumn("blocks", F.lit(-(-tasks // shards)) + more)
+    index = index.withColumn("blocks", 1 + more)
     return index, index.where(more > 0).select("shard", "blocks")
 
 
@@ -146,14 +146,13 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def dropped_lines(docs: DataFrame) -> DataFrame:
     """(``doc``, ``positions``) of the lines to drop, for documents that have any."""
     lines = _hashed(docs)
-    index, shards = line_index(lines)
-    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index, busy = blocks_of_shards(index, shards, 4 * spread)
-    base = -(-4 * spread // shards)
+    tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index, shards = line_index(lines, tasks)
+    index, busy = blocks_of_shards(index, tasks)
     empty = {"levels": "array<binary>", "fingerprints": "binary", "keepers": "binary"}
     lines = lines.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int")).join(F.broadcast(busy), "shard", "left")
     probes = lines.select(
-        "shard", F.pmod(F.xxhash64("doc"), F.coalesce("blocks", F.lit(base))).cast("int").alias("block"), F.lit(1).alias("turn"),
+        "shard", F.pmod(F.xxhash64("doc"), F.coalesce("blocks", F.lit(1))).cast("int").alias("block"), F.lit(1).alias("turn"),
         F.col("doc").cast("long").alias("doc"), "pos", "key", "fingerprint", *(F.lit(None).cast(t).alias(c) for c, t in empty.items()),
     )
     arrays = index.select(
