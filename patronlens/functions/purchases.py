@@ -72,7 +72,8 @@ def parse_unit_price(text: Column) -> Column:
 
 def customer_number(customer_id: Column) -> Column:
     """The customer-number rule: trim, drop one trailing '.0', then 1 to 18 ASCII digits."""
-    s = F.regexp_replace(strip_space(customer_id), r"\.0\z", "")
+    trimmed = strip_space(customer_id)
+    s = F.when(trimmed.endswith(".0"), F.left(trimmed, F.length(trimmed) - 2)).otherwise(trimmed)
     return F.when(s.rlike(r"^[0-9]{1,18}\z"), s.cast("bigint"))
 
 

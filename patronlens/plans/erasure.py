@@ -79,7 +79,8 @@ def erase_customers(spark: SparkSession, dataset: str, customers: Iterable[int])
     reviews = raw_table(spark, dataset, MOVIE_REVIEW)
     reviews.where(F.col("cid").isin(listed)).select(F.col("id_review").alias("key")).distinct().write.parquet(work)
     review_ids = spark.read.schema("key BIGINT").parquet(work)
-    buyers = spark.createDataFrame([(c,) for c in listed], "key BIGINT")
+    # Spark does not know that this list is small, and would shuffle every purchase line to join it
+    buyers = F.broadcast(spark.createDataFrame([(c,) for c in listed], "key BIGINT"))
     counts = {LOG_REVIEWS: erase_rows(spark, dataset, LOG_REVIEWS, review_ids), USER_PURCHASE: erase_rows(spark, dataset, USER_PURCHASE, buyers)}
     fact = f"{dataset}.fact_movie_analytics"
     fact_before = spark.table(fact).count()

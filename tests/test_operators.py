@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import duckdb
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from patronlens.functions.xml import LOG_FIELDS, xpath_fields
 from patronlens.operators.ranking import global_positions, group_positions
 from patronlens.operators.reviews import latest_reviews
 from patronlens.plans import staging, tables, warehouse
@@ -240,3 +242,22 @@ def test_every_fact_key_resolves(spark, odd_root):
         assert dim.groupBy(dim_key).count().where(F.col("count") > 1).count() == 0
         missing = fact.join(dim.select(F.col(dim_key).alias(fact_key)), fact_key, "left_anti")
         assert missing.count() == 0, dim_name
+
+
+def test_all_log_fields_cost_one_evaluation(spark):
+    # documents made up for the test
+    inner = "".join(f"<{e}>" + "v" * 20 + f"</{e}>" for _, e in LOG_FIELDS)
+    docs = spark.range(0, 16000, 1, 4).select(F.concat(F.lit(f"<reviewlog><log>{inner}<n>"), "id", F.lit("</n></log></reviewlog>")).alias("log"))
+    docs = docs.withColumn("readable", F.length("log") > 10).localCheckpoint()
+
+    def seconds(elements: list[str]) -> float:
+        took = []
+        for _ in range(3):
+            start = time.perf_counter()
+            docs.select(*xpath_fields(F.col("log"), elements, F.col("readable"))).write.format("noop").mode("overwrite").save()
+            took.append(time.perf_counter() - start)
+        return min(took)
+
+    every = [e for _, e in LOG_FIELDS]
+    seconds(every)
+    assert seconds(every) < 3 * seconds(every[:1])
